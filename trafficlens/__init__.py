@@ -10,3 +10,12 @@ them; Spark plans and runs all the work.
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run inside Python workers (the stemmer, the snapshot writer)
+# are shipped with the job by value, so executors need not have this package
+# installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -16,14 +16,26 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from trafficlens.session import is_local
+
 
 def has_shared_checkpoint_dir(df: DataFrame) -> bool:
-    sc = df.sparkSession.sparkContext
-    return bool(sc.getCheckpointDir())
+    spark = df.sparkSession
+    return bool(spark.sparkContext.getCheckpointDir()
+                or spark.conf.get("spark.checkpoint.dir", None))
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several consumers; see the module docstring."""
     if has_shared_checkpoint_dir(df):
+        sc = df.sparkSession.sparkContext
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir"))
+        return df.checkpoint(eager=True)
+    if is_local(df.sparkSession):
+        # One machine: its disk is shared by every task, so keep the
+        # reliable path and give the session a checkpoint folder.
+        from trafficlens.session import checkpoint_root
+        checkpoint_root(df.sparkSession)
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,21 +34,29 @@ def build_session(master: str | None = None, app_name: str = "trafficlens",
     return builder.getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or stage intermediate tables write there, because it
-    is the one location every executor can reach.  Raises when it is unset.
+    is the one location every executor can reach.  In local mode (one machine)
+    an unset folder is replaced by a fresh temporary one; on a cluster an unset
+    folder is an error, since a machine-local folder is not shared.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store prefix) before running this job")
+        if not is_local(spark):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an object-store prefix) before running this job")
+        root = tempfile.mkdtemp(prefix="trafficlens-checkpoints-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-    return root
+    return sc.getCheckpointDir() or root
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
