@@ -133,24 +133,26 @@ def _guard(classified: DataFrame, on_malformed: str) -> DataFrame:
 
 
 def accepted_lines(lines: DataFrame, mode: str = "ascii", on_malformed: str = "drop",
-                   keep: tuple = ()) -> DataFrame:
+                   keep: tuple = (), raw_title: bool = False) -> DataFrame:
     """Lines ready to roll up: cleaned title, project, counts and periods.
 
     ``lines`` has ``file_name`` and ``value`` (from :func:`scan_logs`, or a
     table already reduced with :func:`distinct_lines`).  ``mode`` picks the
-    title cleaning; ``on_malformed='fail'`` stops the job on the first
-    malformed line or unstamped file name, ``'drop'`` leaves them out.
-    Columns ``keep`` are carried through unchanged.
+    title cleaning (``None`` keeps titles raw); ``on_malformed='fail'`` stops
+    the job on the first malformed line or unstamped file name, ``'drop'``
+    leaves them out.  Columns ``keep`` are carried through unchanged, and
+    ``raw_title`` adds the title as written (``raw_pagename``).
     """
     classified = _guard(classify_lines(lines), on_malformed)
+    title = F.col("pagename") if mode is None else clean_title(F.col("pagename"), mode)
+    raw = [F.col("pagename").alias("raw_pagename")] if raw_title else []
     return classified.select(
-        *keep,
-        clean_title(F.col("pagename"), mode).alias("pagename"),
+        *keep, *raw, title.alias("pagename"),
         "projectcode", "pageviews", "bytes", *PERIOD_COLUMNS)
 
 
 def table_lines(table: DataFrame, mode: str = "ascii", on_malformed: str = "drop",
-                keep: tuple = ()) -> DataFrame:
+                keep: tuple = (), raw_title: bool = False) -> DataFrame:
     """:func:`accepted_lines` for a table of lines, counting each line once."""
     cols = sorted({"file_name", "line_no", "value", *keep})
-    return accepted_lines(distinct_lines(table.select(*cols)), mode, on_malformed, keep)
+    return accepted_lines(distinct_lines(table.select(*cols)), mode, on_malformed, keep, raw_title)
