@@ -21,3 +21,14 @@ SELECT c.hour_start, client_ip, requests, CAST(hour_requests AS BIGINT) AS hour_
 FROM c JOIN h USING (hour_start)
 WHERE requests >= 20 AND requests * 2 > hour_requests
 """
+
+STREAM_ACCESS_HOURLY_COUNTS_SQL = r"""
+SELECT regexp_extract(url, '^http://([^.]+)\.encyclo\.example/wiki/([^?]+)', 1) AS projectcode,
+       regexp_extract(url, '^http://([^.]+)\.encyclo\.example/wiki/([^?]+)', 2) AS pagename,
+       date_trunc('hour', ts) AS hour_start,
+       count(*) AS pageviews, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
+FROM (SELECT DISTINCT * FROM access_log)
+WHERE regexp_matches(url, '^http://([^.]+)\.encyclo\.example/wiki/([^?]+)')
+  AND received_at < date_trunc('hour', ts) + INTERVAL 3 HOUR
+GROUP BY 1, 2, 3
+"""
