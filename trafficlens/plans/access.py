@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficlens.operators.approx import distinct_estimate
 from trafficlens.operators.materialize import materialize
 from trafficlens.session import scratch_path
 from trafficlens.sources import access_log as A
@@ -62,8 +63,10 @@ def heavy_clients_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_clients_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct rows per hour and an HyperLogLog++ estimate of distinct clients (1% rsd)."""
-    requests = A.distinct_requests(_log(spark, tables_dir))
-    return requests.groupBy(A.hour_start(F.col("ts")).alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.approx_count_distinct("client_ip", CLIENTS_RSD).cast("double").alias("clients_estimate"))
+    """Distinct rows per hour and an estimate of distinct clients within 5%.
+
+    HyperLogLog++ at 1% rsd, recounted exactly for hours with few clients.
+    """
+    requests = A.distinct_requests(_log(spark, tables_dir)).withColumn("hour_start", A.hour_start(F.col("ts")))
+    return distinct_estimate(requests, ["hour_start"], "client_ip", "clients_estimate", rsd=CLIENTS_RSD,
+                             extra_aggs=(F.count(F.lit(1)).alias("requests"),))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions.periods import DAY, HOUR, MONTH, period_start
 from trafficlens.functions.periods import hour_start_of_stamp
+from trafficlens.operators.approx import distinct_estimate
 from trafficlens.operators.materialize import materialize
 from trafficlens.operators.ranking import top_ranks
 from trafficlens.operators.rollups import PAGE, rollups
@@ -160,10 +161,15 @@ def page_daily_series_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_titles_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate (1% rsd) of distinct cleaned titles per project and day."""
+    """Distinct cleaned titles per project and day, estimated within 5%.
+
+    HyperLogLog++ at 1% rsd, recounted exactly for small project-days.  The
+    list of small project-days grows with the number of projects, so it is
+    shuffled, not broadcast.
+    """
     lines = log_lines(spark, tables_dir)
-    return lines.groupBy("projectcode", *DAY.period_cols).agg(
-        F.approx_count_distinct("pagename", TITLES_RSD).cast("double").alias("titles_estimate"))
+    return distinct_estimate(lines, ["projectcode", *DAY.period_cols], "pagename", "titles_estimate",
+                             rsd=TITLES_RSD, broadcast_small=False)
 
 
 def approx_view_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
