@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.functions.periods import DAY, GRAINS, HOUR, MONTH, YEAR, Grain, grain
+from trafficlens.operators.materialize import materialize
 
 PAGE = ("pagename", "projectcode")
 
@@ -30,7 +31,7 @@ def rollup(df: DataFrame, g: Grain | str) -> DataFrame:
             .agg(F.max("bytes").alias("bytes"), F.sum("pageviews").alias("pageviews")))
 
 
-def rollups(lines: DataFrame) -> dict[str, DataFrame]:
+def rollups(lines: DataFrame, store: bool = False) -> dict[str, DataFrame]:
     """All four rollups, sharing the work between grains.
 
     The hourly rollup is hash-partitioned by page once.  Every coarser grain
@@ -38,8 +39,14 @@ def rollups(lines: DataFrame) -> dict[str, DataFrame]:
     partitioning already satisfies it and day, month and year are computed in
     place without another shuffle.  A page key holds at most one row per hour
     of the span, so this partitioning cannot be skewed by data volume.
+
+    With ``store`` the partitioned hourly rollup is computed once and shared
+    (coarser grains prune the ``hour`` column, which otherwise gives each
+    grain its own copy of the upstream plan).
     """
     hourly = rollup(lines, HOUR).repartition(*PAGE)
+    if store:
+        hourly = materialize(hourly)
     daily = rollup(hourly, DAY)
     monthly = rollup(daily, MONTH)
     yearly = rollup(monthly, YEAR)

@@ -41,7 +41,7 @@ def rollup_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rollup_all_grains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All four rollups in one table tagged by ``grain``, sharing one shuffle by page."""
-    parts = rollups(log_lines(spark, tables_dir))
+    parts = rollups(log_lines(spark, tables_dir), store=True)
     tagged = [tag_grain(parts[g.name], g) for g in GRAINS]
     out = tagged[0]
     for t in tagged[1:]:
@@ -109,8 +109,10 @@ def rollup_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     The check runs inside the job: a row whose views differ from the accepted
     lines' total raises, so a broken rollup can never be published.
     """
+    # The lines are read twice (their own totals, and the rollups) rather than
+    # stored: a second scan costs less than writing every parsed line.
     lines = log_lines(spark, tables_dir)
-    parts = rollups(lines)
+    parts = rollups(lines, store=True)
     # Five one-row summaries: one per grain and one of the lines themselves.
     summary = lines.agg(F.lit("lines").alias("grain"), F.lit(None).cast("bigint").alias("rollup_rows"),
                         F.sum("pageviews").alias("pageviews"), F.count(F.lit(1)).alias("lines"))
