@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 
 from trafficlens.functions.text import default_stop_words, load_stop_words
-from trafficlens.plans import access, analytics, exports, ingest, leaderboards, lines, pages, text
+from trafficlens.plans import access, analytics, exports, ingest, leaderboards, lines, models, pages, text
 from trafficlens.plans.report import top_pages_report
 from trafficlens.session import build_session
 
@@ -73,6 +73,9 @@ JOBS = {
     "file_audit": analytics.file_audit,
     "ingest_hourly_files": ingest.ingest_hourly_files,
     "merge_late_files": ingest.merge_late_files,
+    "forecast_page_views": models.forecast_page_views,
+    "title_clusters": models.title_clusters,
+    "title_topics": models.title_topics,
 }
 
 
