@@ -38,7 +38,7 @@ def _land(spark, folder, name, rows):
 
 def _expected(spark, rows):
     lines = _frame(spark, rows).dropDuplicates(["file_name", "line_no"])
-    return rollup(accepted_lines(lines.select("file_name", "value")), HOUR)
+    return rollup(accepted_lines(lines.select("file_name", "value"), on_malformed="drop"), HOUR)
 
 
 def test_hourly_stream_survives_restart_and_late_files(spark):

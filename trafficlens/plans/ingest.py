@@ -125,8 +125,8 @@ def merge_late_files(spark: SparkSession, tables_dir: str, cutoff: str = LATE_CU
     early_rows = unique.where(F.col("file_modified") < F.lit(cutoff).cast("timestamp_ntz"))
     late_rows = unique.where(F.col("file_modified") >= F.lit(cutoff).cast("timestamp_ntz")) \
         .join(early_rows.select("file_name", "line_no"), on=["file_name", "line_no"], how="left_anti")
-    store_daily_rollup(accepted_lines(early_rows), path)
-    merge_into_daily_rollup(spark, accepted_lines(late_rows), path)
+    store_daily_rollup(accepted_lines(early_rows, on_malformed="drop"), path)
+    merge_into_daily_rollup(spark, accepted_lines(late_rows, on_malformed="drop"), path)
     return read_daily_rollup(spark, path)
 
 

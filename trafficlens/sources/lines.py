@@ -132,15 +132,15 @@ def _guard(classified: DataFrame, on_malformed: str) -> DataFrame:
     return classified.where(F.when(reason.isNull(), F.lit(True)).otherwise(F.raise_error(message)))
 
 
-def accepted_lines(lines: DataFrame, mode: str = "ascii", on_malformed: str = "drop",
+def accepted_lines(lines: DataFrame, mode: str = "ascii", on_malformed: str = "fail",
                    keep: tuple = (), raw_title: bool = False) -> DataFrame:
     """Lines ready to roll up: cleaned title, project, counts and periods.
 
     ``lines`` has ``file_name`` and ``value`` (from :func:`scan_logs`, or a
     table already reduced with :func:`distinct_lines`).  ``mode`` picks the
-    title cleaning (``None`` keeps titles raw); ``on_malformed='fail'`` stops
-    the job on the first malformed line or unstamped file name, ``'drop'``
-    leaves them out.  Columns ``keep`` are carried through unchanged, and
+    title cleaning (``None`` keeps titles raw); ``on_malformed='fail'`` (the
+    default) stops the job on the first malformed line or unstamped file name,
+    ``'drop'`` leaves them out.  Columns ``keep`` are carried through unchanged, and
     ``raw_title`` adds the title as written (``raw_pagename``).
     """
     classified = _guard(classify_lines(lines), on_malformed)
@@ -151,7 +151,7 @@ def accepted_lines(lines: DataFrame, mode: str = "ascii", on_malformed: str = "d
         "projectcode", "pageviews", "bytes", *PERIOD_COLUMNS)
 
 
-def table_lines(table: DataFrame, mode: str = "ascii", on_malformed: str = "drop",
+def table_lines(table: DataFrame, mode: str = "ascii", on_malformed: str = "fail",
                 keep: tuple = (), raw_title: bool = False) -> DataFrame:
     """:func:`accepted_lines` for a table of lines, counting each line once."""
     cols = sorted({"file_name", "line_no", "value", *keep})
