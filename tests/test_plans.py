@@ -51,3 +51,8 @@ def test_month_glob_selects_only_that_month(spark):
             f.write("en A 1 1\n")
     files = spark.read.text(month_glob(folder, "2010-01")).select(F.col("_metadata.file_name")).distinct()
     assert sorted(r[0] for r in files.collect()) == ["pagecounts-20100101-000000.gz", "pagecounts-20100131-230001"]
+
+
+def test_stored_hourly_rollup_keeps_its_page_partitioning(spark, sf0001):
+    parts = rollups(log_lines(spark, sf0001), store=True)
+    assert "Exchange" not in plan_of(parts["year"])

@@ -42,11 +42,13 @@ def rollups(lines: DataFrame, store: bool = False) -> dict[str, DataFrame]:
 
     With ``store`` the partitioned hourly rollup is computed once and shared
     (coarser grains prune the ``hour`` column, which otherwise gives each
-    grain its own copy of the upstream plan).
+    grain its own copy of the upstream plan).  The stored copy is a reliable
+    checkpoint that still knows it is hash-partitioned by page, so the coarser
+    grains computed from it add no shuffle either.
     """
     hourly = rollup(lines, HOUR).repartition(*PAGE)
     if store:
-        hourly = materialize(hourly)
+        hourly = materialize(hourly, keep_partitioning=True)
     daily = rollup(hourly, DAY)
     monthly = rollup(daily, MONTH)
     yearly = rollup(monthly, YEAR)

@@ -99,10 +99,9 @@ def trending_pages_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     of the daily rollup are already partitioned by page); days whose previous
     calendar day has no lines at all are left out.
     """
-    daily = rollups(log_lines(spark, tables_dir))[DAY.name]
+    daily = rollups(log_lines(spark, tables_dir), store=True)[DAY.name]
     dated = daily.withColumn("_date", F.make_date(F.col("year").cast("int"), F.col("month").cast("int"),
                                                   F.col("day").cast("int")))
-    dated = materialize(dated)
     by_page = Window.partitionBy(*PAGE).orderBy("_date")
     prev_date = F.lag("_date").over(by_page)
     prev_views = F.lag("pageviews").over(by_page)
