@@ -84,15 +84,16 @@ def _count(c: Column, s: str) -> Column:
     return F.length(c) - F.length(F.replace(c, F.lit(s), F.lit("")))
 
 
-def canonical_title(c: Column) -> tuple[Column, Column]:
+def canonical_title(c: Column, decoded: Column | None = None) -> tuple[Column, Column]:
     """``(namespace, title)`` of a raw log title in the page table's form.
 
     Decodes once as UTF-8 (stray ``%`` kept), turns spaces into ``_``, splits
     off a leading namespace prefix (exact case; namespace 0 otherwise) and
     upper-cases the first character.  When the escaped bytes are not valid
-    UTF-8 both parts are null, so the title matches no page.
+    UTF-8 both parts are null, so the title matches no page.  ``decoded`` may
+    pass an already decoded column (:func:`decode_utf8_title` of ``c``).
     """
-    decoded = decode_utf8_title(c)
+    decoded = decode_utf8_title(c) if decoded is None else decoded
     # Invalid UTF-8 shows up as replacement characters the raw text did not
     # spell out (literally or as the escape of U+FFFD itself).
     spelled = _count(c, REPLACEMENT_CHAR) + _count(F.upper(c), "%EF%BF%BD")
