@@ -10,6 +10,8 @@ import pytest
 from trafficlens.functions.periods import MONTH
 from trafficlens.sources.csv import read_csv_text, read_leaderboard, write_leaderboard
 
+# Leaderboard rows made up for the test: a blank title, a real 'main page',
+# quotes and commas, tied ranks, a null title and a byte count above 32 bits.
 ROWS = [("", "ja", "2010", "01", 1302826394, 4948889, 1),
         ("main page", "en", "2010", "01", 3766023132, 827893, 2),
         ('say "hi", ok', "en", "2010", "01", 5, 7, 3),

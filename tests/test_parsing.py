@@ -9,8 +9,8 @@ from trafficlens.functions.periods import with_periods
 from trafficlens.sources.lines import (accepted_lines, classify_lines, parse_fields, parse_lines,
                                        quarantine_lines)
 
-# The eight lines of the original job's unit test (page names and counts are
-# public sample data of the log format).
+# Eight sample lines in the snapshot format; the titles mix plain, escaped
+# ASCII and escaped UTF-8 spellings.
 SAMPLE = ["ace Beubiri 10 12744", "ace Bhutan 20 31284", "ace Bireu%c3%abn 30 20356",
           "ace Bireuen 40 20347", "ace Bishkek 50 14665", "ace John_Person%27s_first_100_days 60 14576",
           "ace Bolivia 70 32058", "ace Bosnia_H%c3%a8rz%c3%a8govina 80 38777"]
@@ -27,7 +27,7 @@ def test_sample_lines_parse(spark):
     assert df.where(F.col("pagename") == "Bolivia").select("bytes").first()[0] == 32058
 
 
-def test_sample_title_cleans_like_the_original(spark):
+def test_sample_titles_clean_to_their_keys(spark):
     df = accepted_lines(lines_df(spark, SAMPLE))
     assert df.where(F.col("pageviews") == 60).select("pagename").first()[0] == "john person s first 100 days"
     cleaned = {r[0] for r in df.select("pagename").collect()}

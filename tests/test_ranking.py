@@ -12,8 +12,9 @@ from trafficlens.operators.ranking import dense_rank_within, top_ranks, with_ran
 from trafficlens.operators.rollups import rollup, rollups
 from trafficlens.sources.lines import accepted_lines
 
-# Sample lines of the log format's public description.
-OBAMA = ["en Barack_Obama 997 123091092", "en Barack_Obama%27s_first_100_days 8 850127",
+# Fifteen lines of one hour in the snapshot format: related titles, several
+# spellings of the same page, and many pages tied at one view.
+ONE_HOUR = ["en Barack_Obama 997 123091092", "en Barack_Obama%27s_first_100_days 8 850127",
          "en Barack_Obama,_Jr 1 144103", "en Barack_Obama,_Sr. 37 938821",
          "en Barack_Obama_%22HOPE%22_poster 4 81005", "en Barack_Obama_%22Hope%22_poster 5 102081",
          "en Barack_Obama_(comic_character) 1 11142", "en Barack_Obama_(singer) 2 12110",
@@ -24,13 +25,13 @@ OBAMA = ["en Barack_Obama 997 123091092", "en Barack_Obama%27s_first_100_days 8
          "en Barack_Obama_election_victory_speech,_2008 7 125683"]
 
 
-def obama_hourly(spark):
-    df = spark.createDataFrame([("pagecounts-20090430-230000.gz", v) for v in OBAMA], "file_name string, value string")
+def one_hour_rollup(spark):
+    df = spark.createDataFrame([("pagecounts-20090430-230000.gz", v) for v in ONE_HOUR], "file_name string, value string")
     return rollup(accepted_lines(df), HOUR)
 
 
 def test_merged_spellings_and_byte_maximum(spark):
-    rows = {r.pagename: r for r in with_rank(obama_hourly(spark), HOUR).collect()}
+    rows = {r.pagename: r for r in with_rank(one_hour_rollup(spark), HOUR).collect()}
     assert len(rows) == 13
     assert (rows["barack obama sr"].pageviews, rows["barack obama sr"].bytes) == (48, 938821)
     assert (rows["barack obama hope poster"].pageviews, rows["barack obama hope poster"].bytes) == (9, 102081)
@@ -39,8 +40,8 @@ def test_merged_spellings_and_byte_maximum(spark):
 
 
 def test_cut_keeps_all_ties(spark):
-    assert top_ranks(obama_hourly(spark), HOUR, 9).count() == 13
-    assert top_ranks(obama_hourly(spark), HOUR, 8).count() == 8
+    assert top_ranks(one_hour_rollup(spark), HOUR, 9).count() == 13
+    assert top_ranks(one_hour_rollup(spark), HOUR, 8).count() == 8
 
 
 def _random_rollup(spark, n=4000, seed=3):
