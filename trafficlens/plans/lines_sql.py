@@ -83,3 +83,8 @@ SELECT year, month, day, hour,
        make_timestamp(CAST(year AS INT), 1, 1, 0, 0, 0) AS year_start
 FROM (SELECT DISTINCT year, month, day, hour FROM ({PERIODS_FROM_FILE_NAME_SQL}) WHERE year IS NOT NULL)
 """
+
+TOKENIZE_TITLES_SQL = f"""
+SELECT pagename, list_filter(regexp_split_to_array(pagename, '\\s+'), lambda w: length(w) > 1) AS words
+FROM (SELECT DISTINCT pagename FROM ({CLEAN_TITLES_SQL}))
+"""
