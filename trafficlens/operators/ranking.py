@@ -18,9 +18,9 @@ counts* of each period and joined back:
    skew-join split needs.
 
 For a top-k cut, the value side is cut to ``k`` ranks first and the rows are
-pre-filtered against a one-row-per-period floor (broadcast: its size is the
-number of calendar periods, independent of data volume), so only leaderboard
-candidates are shuffled.
+pre-filtered against a floor with one row per ranking group (broadcast: a
+group is a calendar period, or a project's period, so its size does not grow
+with the volume of lines), so only leaderboard candidates are shuffled.
 """
 
 from __future__ import annotations
