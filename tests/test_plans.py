@@ -56,3 +56,24 @@ def test_month_glob_selects_only_that_month(spark):
 def test_stored_hourly_rollup_keeps_its_page_partitioning(spark, sf0001):
     parts = rollups(log_lines(spark, sf0001), store=True)
     assert "Exchange" not in plan_of(parts["year"])
+
+
+def test_windows_see_view_counts_not_page_rows(spark, sf0001):
+    from trafficlens.plans.leaderboards import rank_hour
+    plan = rank_hour(spark, sf0001)._jdf.queryExecution().executedPlan()
+    windows = []
+
+    def walk(node):
+        if node.nodeName() == "Window":
+            windows.append(node)
+        if node.nodeName() == "AdaptiveSparkPlan":
+            walk(node.inputPlan())
+        children = node.children()
+        for i in range(children.size()):
+            walk(children.apply(i))
+
+    walk(plan)
+    assert windows, plan.toString()
+    for window in windows:
+        columns = window.child().output().toString()
+        assert "pagename" not in columns and "projectcode" not in columns, columns

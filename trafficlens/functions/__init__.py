@@ -1,0 +1 @@
+"""Column expressions: periods, title cleaning, stemming, tokens and term features."""

@@ -1,0 +1 @@
+"""DataFrame operators: rollups, ranks, matching, series, estimates, forecasts, storage."""
