@@ -91,3 +91,12 @@ def test_project_leaderboard_partitions_by_project(spark):
     plain = df.withColumn("r", F.dense_rank().over(
         Window.partitionBy("projectcode", "year", "month").orderBy(F.desc("pageviews")))).where("r <= 5")
     assert sorted(ours.collect()) == sorted(plain.collect())
+
+
+def test_null_keys_and_views_rank_like_a_plain_window(spark):
+    rows = [("a", None, 5), ("b", None, 5), ("c", None, None), ("d", "x", 3), ("e", "x", None), ("f", "x", 9)]
+    df = spark.createDataFrame(rows, "pagename string, grp string, pageviews bigint")
+    plain = df.withColumn("r", F.dense_rank().over(Window.partitionBy("grp").orderBy(F.desc("pageviews"))))
+    assert sorted(dense_rank_within(df, ["grp"], "r").collect(), key=str) == sorted(plain.collect(), key=str)
+    cut = sorted(dense_rank_within(df, ["grp"], "r", limit=2).collect(), key=str)
+    assert cut == sorted(plain.where("r <= 2").collect(), key=str)

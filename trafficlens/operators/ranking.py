@@ -42,21 +42,34 @@ def value_ranks(df: DataFrame, keys: list[str], rank_col: str,
     return ranked
 
 
+def _join_on(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
+    """Inner join on ``cols`` where null equals null; ``right``'s copies are dropped."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c) for c in right.columns])
+    condition = None
+    for c in cols:
+        term = left[c].eqNullSafe(renamed[f"_r_{c}"])
+        condition = term if condition is None else condition & term
+    return left.join(renamed, condition, "inner").drop(*[f"_r_{c}" for c in cols])
+
+
 def dense_rank_within(df: DataFrame, keys: list[str], rank_col: str,
                       limit: int | None = None, measure: str = "pageviews") -> DataFrame:
     """Add ``rank_col``: dense rank of ``measure`` (descending) within ``keys``.
 
     With ``limit``, keep only rows ranked ``<= limit`` -- all of them, ties
     included; rows are never cut to a count.  Columns keep their order with
-    the rank appended.
+    the rank appended.  Null keys form their own group and a null measure
+    ranks last, as in a plain window.
     """
     ranked = value_ranks(df, keys, rank_col, limit, measure)
     rows = df
     if limit is not None:
-        floor = ranked.groupBy(*keys).agg(F.min(measure).alias("_floor"))
-        rows = (df.join(F.broadcast(floor), on=keys, how="inner")
-                .where(F.col(measure) >= F.col("_floor")).drop("_floor"))
-    joined = rows.join(ranked, on=[*keys, measure], how="inner")
+        floor = ranked.groupBy(*keys).agg(F.min(measure).alias("_floor"),
+                                          F.max(F.col(measure).isNull()).alias("_keeps_null"))
+        rows = _join_on(df, F.broadcast(floor), keys)
+        rows = rows.where((F.col(measure) >= F.col("_floor"))
+                          | (F.col(measure).isNull() & F.col("_keeps_null"))).drop("_floor", "_keeps_null")
+    joined = _join_on(rows, ranked, [*keys, measure])
     return joined.select(*df.columns, rank_col)
 
 
