@@ -32,7 +32,7 @@ LINES_TABLE_SCHEMA = T.StructType([
     T.StructField("bytes", T.LongType()), *_PERIODS])
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
-    T.StructField("value", T.StringType()), T.StructField("reason", T.StringType())])
+    T.StructField("value", T.StringType()), T.StructField("reason", T.StringType()), *_PERIODS[:3]])
 DAILY_SCHEMA = T.StructType([
     T.StructField("pagename", T.StringType()), T.StructField("projectcode", T.StringType()),
     *_PERIODS[:3], T.StructField("bytes", T.LongType()), T.StructField("pageviews", T.LongType())])
@@ -65,8 +65,11 @@ def ingest_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> Non
     classified = materialize(classify_lines(unique))
     accepted = classified.where(F.col("reason").isNull()).select(*LINE_COLUMNS)
     overwrite_partitions(accepted, table_path, DAY_PARTITIONS)
-    rejected = classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "value", "reason")
-    rejected.write.mode("overwrite").parquet(quarantine_path)
+    # Rejected lines are stored by the day their file stamps (unstamped files
+    # share the null partition), so a load replaces only the days it brings.
+    rejected = classified.where(F.col("reason").isNotNull()).select(
+        "file_name", "line_no", "value", "reason", *DAY_PARTITIONS)
+    overwrite_partitions(rejected, quarantine_path, DAY_PARTITIONS)
 
 
 def read_lines_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -74,7 +77,8 @@ def read_lines_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).select(
+        "file_name", "line_no", "value", "reason")
 
 
 def ingest_hourly_files(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
