@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,3 +93,39 @@ def test_classification_partitions_all_lines(spark):
     classified = classify_lines(lines_df(spark, values))
     assert classified.count() == len(values)
     assert classified.where(F.col("reason").isNull()).count() == len(SAMPLE)
+
+
+def _parse_by_rules(value: str):
+    """The parsing rules written out: four single-space fields, integer counts in 64 bits."""
+    fields = value.split(" ")
+    if len(fields) < 4:
+        return "too_few_fields", None
+
+    def count(text):
+        core = text.strip(" \t\n\r\x0b\x0c")
+        if not re.fullmatch(r"[+-]?[0-9]+", core):
+            return None
+        number = int(core)
+        return number if -(2 ** 63) <= number < 2 ** 63 else None
+
+    views, size = count(fields[2]), count(fields[3])
+    if views is None:
+        return "bad_pageviews", None
+    if size is None:
+        return "bad_bytes", None
+    return None, (fields[0], fields[1], views, size)
+
+
+def test_parser_matches_written_rules_on_random_lines(spark):
+    rnd = random.Random(5)
+    parts = ["en", "de.d", "", "Foo", "a%20b", '"q', "7", "+7", "-7", "007", "3.0", "x", "-", "\t5", "5\r",
+             " ", "99999999999999999999", "9223372036854775807", "9223372036854775808", "1e3", "٣"]
+    values = [" ".join(rnd.choice(parts) for _ in range(rnd.randint(0, 6))) for _ in range(3000)]
+    df = lines_df(spark, values)
+    got = {r.line_no: r for r in classify_lines(df).collect()}
+    for i, value in enumerate(values, start=1):
+        reason, parsed = _parse_by_rules(value)
+        row = got[i]
+        assert row.reason == reason, (value, row.reason, reason)
+        if parsed is not None:
+            assert (row.projectcode, row.pagename, row.pageviews, row.bytes) == parsed, value

@@ -61,3 +61,9 @@ def test_command_line_query(spark, sf0001):
     out = os.path.join(tempfile.mkdtemp(), "q")
     cli_main(["query", "top_pages_year", "--tables", sf0001, "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_command_line_report(spark):
+    dest = os.path.join(tempfile.mkdtemp(), "out")
+    cli_main(["report", "--src", _folder({"notes.txt": ["not a snapshot"]}), "--dest", dest, "--drop-malformed"])
+    assert sorted(os.listdir(dest)) == ["daily", "hourly", "monthly", "yearly"]
