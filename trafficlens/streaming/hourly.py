@@ -83,10 +83,6 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -
 DAY_PARTITIONS = list(DAY.period_cols)
 
 
-def _day_key():
-    return F.concat_ws("-", *[F.col(p) for p in DAY_PARTITIONS])
-
-
 def read_hourly(spark: SparkSession, store: HourlyStore) -> DataFrame:
     """The stored hourly rollup in rollup column order."""
     return spark.read.schema(HOURLY_SCHEMA).parquet(store.hourly).select(*ROLLUP_COLUMNS)
@@ -98,22 +94,38 @@ def read_leaderboard(spark: SparkSession, store: HourlyStore) -> DataFrame:
     return board.select(*ROLLUP_COLUMNS, "hour_rank")
 
 
+def _day_paths(root: str, days: list[tuple]) -> list[str]:
+    return [f"{root}/year={y}/month={m}/day={d}" for y, m, d in days]
+
+
+def _read_days(spark: SparkSession, root: str, schema: T.StructType, days: list[tuple]) -> DataFrame:
+    """Only the folders of ``days`` under ``root``: listing does not grow with the table."""
+    return spark.read.schema(schema).option("basePath", root).parquet(*_day_paths(root, days))
+
+
 def apply_batch(batch: DataFrame, batch_id: int, store: HourlyStore, leaderboard: bool) -> None:
-    """Fold one micro-batch of de-duplicated lines into the stored tables."""
+    """Fold one micro-batch of de-duplicated lines into the stored tables.
+
+    The batch's delta is persisted for the length of the batch (it is written
+    and its days listed); every later read opens only the touched days'
+    folders, so the work per batch follows the batch, not the stream's age.
+    """
     spark = batch.sparkSession
     lines = accepted_lines(batch.select("file_name", "value"), on_malformed="drop")
-    delta = rollup(lines, HOUR).withColumn("batch", F.lit(batch_id).cast("long"))
-    _overwrite_partitions(delta, store.deltas, [*DAY_PARTITIONS, "batch"])
-    # One value per touched calendar day: bounded by the span, not the data.
-    touched = [r[0] for r in spark.read.schema(DELTA_SCHEMA).parquet(store.deltas)
-               .where(F.col("batch") == batch_id).select(_day_key()).distinct().collect()]
-    if not touched:
-        return
-    deltas = spark.read.schema(DELTA_SCHEMA).parquet(store.deltas).where(_day_key().isin(touched))
+    delta = rollup(lines, HOUR).withColumn("batch", F.lit(batch_id).cast("long")).persist()
+    try:
+        # One row per touched calendar day: bounded by the span, not the data.
+        touched = [tuple(r) for r in delta.select(*DAY_PARTITIONS).distinct().collect()]
+        if not touched:
+            return
+        _overwrite_partitions(delta, store.deltas, [*DAY_PARTITIONS, "batch"])
+    finally:
+        delta.unpersist()
+    deltas = _read_days(spark, store.deltas, DELTA_SCHEMA, touched)
     hours = rollup(deltas, HOUR).select(*ROLLUP_COLUMNS)
     _overwrite_partitions(hours, store.hourly, DAY_PARTITIONS)
     if leaderboard:
-        stored = read_hourly(spark, store).where(_day_key().isin(touched))
+        stored = _read_days(spark, store.hourly, HOURLY_SCHEMA, touched).select(*ROLLUP_COLUMNS)
         _overwrite_partitions(top_ranks(stored, HOUR, LEADERBOARD_DEPTH), store.leaderboard,
                               DAY_PARTITIONS)
 
