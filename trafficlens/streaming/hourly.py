@@ -11,9 +11,9 @@ file_modified, line_no, value``) land over time as Parquet files.  The stream:
   dynamic partition overwrite -- replaying a batch after a failure rewrites
   exactly its own delta, never doubling it;
 * recomputes only the days the batch touched, from all deltas of those days
-  (only those days' folders are opened), and overwrites those day partitions of the stored
-  hourly table -- a late file revises its hour instead of being dropped, and
-  no hour is ever closed early;
+  (only those days' folders are opened), and overwrites those day partitions
+  of the stored hourly table -- a late file revises its hour instead of being
+  dropped, and no hour is ever closed early;
 * optionally re-ranks the hours of the touched days into a stored top-200
   leaderboard.
 
