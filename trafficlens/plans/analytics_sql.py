@@ -33,8 +33,9 @@ FROM ({ACCEPTED_LINES_SQL}) GROUP BY year, month, day, hour
 """
 
 TRAFFIC_SPIKE_HOURS_SQL = f"""
-WITH h AS ({_HOURS}), m AS (SELECT CAST(median(lines) AS DOUBLE) AS median_lines FROM h)
-SELECT hour_start, lines, pageviews, median_lines FROM h, m WHERE lines > 5 * median_lines
+WITH h AS ({_HOURS})
+SELECT hour_start, lines, pageviews, (SELECT CAST(median(lines) AS DOUBLE) FROM h) AS median_lines
+FROM h WHERE lines > 5 * (SELECT median(lines) FROM h)
 """
 
 MISSING_HOURS_SQL = f"""
@@ -77,10 +78,12 @@ WITH d AS (SELECT *, make_timestamp(CAST(year AS INT), CAST(month AS INT), CAST(
            FROM ({ROLLUP_DAY_SQL})),
 r AS (SELECT *, dense_rank() OVER (PARTITION BY year, month, day ORDER BY pageviews DESC) AS rk FROM d),
 p AS (SELECT DISTINCT pagename, projectcode FROM r WHERE rk <= 25),
-c AS (SELECT unnest(generate_series(min(day_start), max(day_start), INTERVAL 1 DAY)) AS day_start FROM d)
-SELECT p.pagename, p.projectcode, c.day_start, CAST(coalesce(d.pageviews, 0) AS BIGINT) AS pageviews
-FROM p CROSS JOIN c
-LEFT JOIN d ON d.pagename = p.pagename AND d.projectcode = p.projectcode AND d.day_start = c.day_start
+c AS (SELECT pagename, projectcode,
+             unnest(generate_series((SELECT min(day_start) FROM d), (SELECT max(day_start) FROM d),
+                                    INTERVAL 1 DAY)) AS day_start
+      FROM p)
+SELECT c.pagename, c.projectcode, c.day_start, CAST(coalesce(d.pageviews, 0) AS BIGINT) AS pageviews
+FROM c LEFT JOIN d ON d.pagename = c.pagename AND d.projectcode = c.projectcode AND d.day_start = c.day_start
 """
 
 FILE_AUDIT_SQL = f"""

@@ -69,10 +69,10 @@ WHERE project_rank <= 10
 """
 
 ROLLUP_CONSISTENCY_CHECK_SQL = f"""
-WITH l AS (SELECT count(*) AS lines, CAST(sum(pageviews) AS BIGINT) AS v FROM ({ACCEPTED_LINES_SQL}))
-SELECT g.grain, g.rollup_rows, g.pageviews, l.lines FROM (
+WITH l AS (SELECT count(*) AS lines FROM ({ACCEPTED_LINES_SQL}))
+SELECT grain, rollup_rows, pageviews, (SELECT lines FROM l) AS lines FROM (
   SELECT 'hour' AS grain, count(*) AS rollup_rows, CAST(sum(pageviews) AS BIGINT) AS pageviews FROM ({ROLLUP_HOUR_SQL})
   UNION ALL SELECT 'day', count(*), CAST(sum(pageviews) AS BIGINT) FROM ({ROLLUP_DAY_SQL})
   UNION ALL SELECT 'month', count(*), CAST(sum(pageviews) AS BIGINT) FROM ({ROLLUP_MONTH_SQL})
-  UNION ALL SELECT 'year', count(*), CAST(sum(pageviews) AS BIGINT) FROM ({ROLLUP_YEAR_SQL})) g, l
+  UNION ALL SELECT 'year', count(*), CAST(sum(pageviews) AS BIGINT) FROM ({ROLLUP_YEAR_SQL}))
 """
