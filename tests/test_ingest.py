@@ -41,3 +41,34 @@ def test_snapshot_files_round_trip(spark, sf0001):
     assert read.count() == written
     expected = table.selectExpr("file_name", "regexp_replace(value, '\\r$', '') AS value")
     assert sorted(read.collect()) == sorted(expected.collect())
+
+
+def test_access_counts_are_written_as_one_snapshot_file_per_hour(spark, sf0001):
+    import re
+
+    from pyspark.sql import functions as F
+
+    from trafficlens.plans.access import access_log_hourly_counts
+    from trafficlens.sources.lines import parse_fields
+
+    folder = os.path.join(tempfile.mkdtemp(), "hourly")
+    counts = access_log_hourly_counts(spark, sf0001, out=folder)
+    names = sorted(os.listdir(folder))
+    assert all(re.fullmatch(r"pagecounts-\d{8}-\d{2}0000\.gz", n) for n in names)
+    assert len(names) == counts.select("hour_start").distinct().count()
+    lines = parse_fields(scan_logs(spark, folder)).select("projectcode", "pagename", "pageviews", "bytes")
+    expected = counts.select("projectcode", "pagename", F.col("pageviews"), F.col("bytes"))
+    assert sorted(lines.collect()) == sorted(expected.collect())
+
+
+def test_snapshot_writer_refuses_an_existing_folder(spark):
+    import pytest
+
+    folder = os.path.join(tempfile.mkdtemp(), "snapshots")
+    rows = spark.createDataFrame([("pagecounts-20100101-000000.gz", 1, "en A 1 1")],
+                                 "file_name string, line_no bigint, value string")
+    write_snapshot_files(rows, folder)
+    before = sorted(os.listdir(folder))
+    with pytest.raises(FileExistsError):
+        write_snapshot_files(rows, folder)
+    assert sorted(os.listdir(folder)) == before
