@@ -117,7 +117,8 @@ def encode(text: Column, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> Column:
             offsets = np.cumsum([len(ids) for ids in found], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))
 
-    return ids_of(F.coalesce(text, F.lit("")))
+    # Spark may compute a deterministic function once per use of its result.
+    return ids_of.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
 def flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
