@@ -50,4 +50,4 @@ def total_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[heads], np.add.reduceat(counts[order], heads)
+    return keys[heads], np.add.reduceat(counts[order], heads, dtype=counts.dtype)
