@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.llm.batches import pack, pieces, unpack
@@ -148,40 +148,46 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     return likely.join(repeated, "window").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
 
+def without_windows(text: Column, starts: Column, length: int) -> Column:
+    """A text without the windows that begin at ``starts``: n_words, n_removed, kept_text."""
+    @F.arrow_udf("n_words long, n_removed long, kept_text string")
+    def cut(texts: pa.Array, all_starts: pa.Array) -> pa.Array:
+        sizes, removed, kept = [], [], []
+        for text, starts in zip(texts, all_starts, strict=True):
+            words = text.as_py().encode().split()
+            sizes.append(len(words))
+            if len(starts.values):
+                edges = np.zeros(len(words) + 1, np.int64)
+                at = np.unique(starts.values.to_numpy())
+                edges[at] += 1
+                edges[at + length] -= 1
+                words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
+            removed.append(sizes[-1] - len(words))
+            kept.append(b" ".join(words).decode())
+        return pa.StructArray.from_arrays(
+            [pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
+            ["n_words", "n_removed", "kept_text"])
+
+    # Spark may compute a deterministic function once per use of its result.
+    return cut.asNondeterministic()(F.coalesce(text, F.lit("")), F.coalesce(starts, F.array().cast("array<int>")))
+
+
 def cut_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_removed`` and ``kept_text``: each text without its repeated passages.
+    """``docs`` with column ``cut``: n_words, n_removed and kept_text, the text without its repeated passages.
 
     Kept words are joined by single spaces.  Exact copies of a text of at least
     ``length`` words lose all of them, as each copy repeats the others.  Null,
     blank and shorter texts keep what they have.  ``doc_id`` names a document:
-    rows that share one should be equal.
+    rows that share one should be equal, and all of them stay.
     """
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            sizes, removed, kept = [], [], []
-            for text, starts in zip(batch["text"], batch["starts"], strict=True):
-                words = (text.as_py() or "").encode().split()
-                sizes.append(len(words))
-                if starts.is_valid:
-                    edges = np.zeros(len(words) + 1, np.int64)
-                    at = np.unique(starts.values.to_numpy())
-                    edges[at] += 1
-                    edges[at + length] -= 1
-                    stays = np.cumsum(edges[:-1]) == 0
-                    words = [words[i] for i in np.flatnonzero(stays)]
-                removed.append(sizes[-1] - len(words))
-                kept.append(b" ".join(words).decode())
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "n_words": pa.array(sizes, pa.int64()),
-                                              "n_removed": pa.array(removed, pa.int64()),
-                                              "kept_text": pa.array(kept, pa.string())})
-
-    marked = docs.select("doc_id", "text").join(repeated_windows(docs, length), "doc_id", "left")
-    schema = docs.select("doc_id", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"),
-                         F.lit("").alias("kept_text")).schema
-    return marked.mapInArrow(cut, schema)
+    repeated = repeated_windows(docs, length).select(F.col("doc_id").alias("_doc_id"), F.col("starts").alias("_starts"))
+    marked = docs.join(repeated, docs["doc_id"] == F.col("_doc_id"), "left")
+    return marked.select(*(docs[c] for c in docs.columns if c != "cut"),
+                         without_windows(docs["text"], F.col("_starts"), length).alias("cut"))
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove passages of 35 words or more that repeat anywhere among all documents."""
-    cut = cut_repeats(spark.read.parquet(table_path(tables_dir, "documents")))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
+    return cut_repeats(docs).select("doc_id", "cut.n_words", "cut.n_removed",
+                                    F.sha2("cut.kept_text", 256).alias("kept_sha256"))
