@@ -144,8 +144,9 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     likely = materialize(texts.mapInArrow(partial(likely_repeated, length=length, bits=bits, folder=folder),
                                           texts.select(F.lit(0).cast("long").alias("window"), "doc_id",
                                                        F.lit(0).alias("start")).schema))
-    repeated = likely.groupBy("window").agg(F.count("*").alias("times")).filter("times > 1").select("window")
-    return likely.join(repeated, "window").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    placed = likely.repartition("window")                 # one shuffle serves the count and the join
+    repeated = placed.groupBy("window").agg(F.count("*").alias("times")).filter("times > 1").select("window")
+    return placed.join(repeated, "window").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
 
 def without_windows(text: Column, starts: Column, length: int) -> Column:
