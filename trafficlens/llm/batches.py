@@ -33,7 +33,7 @@ def pieces(batches: Iterable[pa.RecordBatch], text: str = "text", most: int = PI
 def pack(values: np.ndarray) -> bytes:
     """Ascending unsigned integers as their differences, byte plane by byte plane, which compresses well."""
     steps = np.diff(values, prepend=values.dtype.type(0))
-    return steps.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return steps.view(np.uint8).reshape(-1, values.dtype.itemsize).T.tobytes()
 
 
 def unpack(data: bytes, dtype: str) -> np.ndarray:
