@@ -81,7 +81,8 @@ def clean_title(c: Column, mode: str = "ascii") -> Column:
 
 
 def _count(c: Column, s: str) -> Column:
-    return F.length(c) - F.length(F.replace(c, F.lit(s), F.lit("")))
+    """How often ``s`` occurs."""
+    return (F.length(c) - F.length(F.replace(c, F.lit(s), F.lit("")))) / len(s)
 
 
 def canonical_title(c: Column, decoded: Column | None = None) -> tuple[Column, Column]:

@@ -1,37 +1,19 @@
-"""Distinct counts that are cheap for large groups and exact for small ones.
-
-HyperLogLog++ (``approx_count_distinct``) has a relative standard error of
-``rsd``, which is tight for large cardinalities but loose for tiny ones: two
-of eight values colliding in one register is a 12.5% error.  Groups whose
-estimate is below ``exact_below`` are therefore recounted exactly.  Only
-those small groups are de-duplicated (at most ``exact_below`` values each), so
-the exact pass stays bounded; the list of small groups has one row per group
-key and is broadcast when the keys are calendar periods.
-"""
+"""Distinct counts estimated in one pass."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EXACT_BELOW = 10_000
-RSD = 0.01
+#: 2**14 buckets: a relative standard error under 1%, and next to none for small groups.
+LOG_BUCKETS = 14
 
 
-def distinct_estimate(df: DataFrame, keys: list[str], col: str, out_col: str,
-                      rsd: float = RSD, exact_below: int = EXACT_BELOW,
-                      extra_aggs: tuple = (), broadcast_small: bool = True) -> DataFrame:
-    """Per group of ``keys``: an estimate of distinct ``col`` values (a double).
+def distinct_estimate(df: DataFrame, keys: list[str], col: str, out_col: str, extra_aggs: tuple = ()) -> DataFrame:
+    """Per group of ``keys``: an estimate of distinct ``col`` values (a double), after ``extra_aggs``.
 
-    At 1% rsd, a group of ``exact_below`` or more values is off by more than 5%
-    only at five standard deviations; smaller groups are exact.
+    Partial sketches merge, so a group of any size sends one sketch per task.
     """
-    estimated = df.groupBy(*keys).agg(*extra_aggs, F.approx_count_distinct(col, rsd).alias("_estimate"))
-    small = estimated.where(F.col("_estimate") < exact_below).select(*keys)
-    small = F.broadcast(small) if broadcast_small else small
-    exact = (df.join(small, on=keys, how="left_semi").select(*keys, col).distinct()
-             .groupBy(*keys).agg(F.count(col).alias("_exact")))
-    joined = estimated.join(exact, on=keys, how="left")
-    value = F.coalesce(F.col("_exact"), F.col("_estimate")).cast("double")
-    return joined.select(*keys, *[F.col(c) for c in joined.columns if c not in keys and not c.startswith("_")],
-                         value.alias(out_col))
+    # The sketch skips empty strings, which are values like any other here, so it gets hashes.
+    sketch = F.hll_sketch_agg(F.when(F.col(col).isNotNull(), F.xxhash64(col)), LOG_BUCKETS)
+    return df.groupBy(*keys).agg(*extra_aggs, F.hll_sketch_estimate(sketch).cast("double").alias(out_col))

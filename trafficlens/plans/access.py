@@ -16,7 +16,6 @@ from trafficlens.sources.snapshots import write_snapshot_files
 from trafficlens.tables import read_table
 
 HEAVY_MIN_REQUESTS = 20
-CLIENTS_RSD = 0.01
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,8 +64,8 @@ def heavy_clients_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_clients_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct rows per hour and an estimate of distinct clients within 5%.
 
-    HyperLogLog++ at 1% rsd, recounted exactly for hours with few clients.
+    One HyperLogLog sketch per hour.
     """
     requests = A.distinct_requests(_log(spark, tables_dir)).withColumn("hour_start", A.hour_start(F.col("ts")))
-    return distinct_estimate(requests, ["hour_start"], "client_ip", "clients_estimate", rsd=CLIENTS_RSD,
+    return distinct_estimate(requests, ["hour_start"], "client_ip", "clients_estimate",
                              extra_aggs=(F.count(F.lit(1)).alias("requests"),))

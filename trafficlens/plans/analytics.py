@@ -32,7 +32,6 @@ SERIES_DEPTH = 25
 HEAVY_HITTER_SHARE = 0.002
 HEAVY_HITTER_FLOOR = 0.0015
 QUANTILE_ACCURACY = 10_000
-TITLES_RSD = 0.01
 
 
 def hourly_totals_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,8 +99,9 @@ def trending_pages_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     calendar day has no lines at all are left out.
     """
     daily = rollups(log_lines(spark, tables_dir), store=True)[DAY.name]
-    dated = daily.withColumn("_date", F.make_date(F.col("year").cast("int"), F.col("month").cast("int"),
-                                                  F.col("day").cast("int")))
+    # A file name can stamp a day that does not exist; it has no day before.
+    stamp = F.try_to_timestamp(F.concat_ws("-", "year", "month", "day"), F.lit("yyyy-MM-dd"))
+    dated = daily.withColumn("_date", stamp.cast("date"))
     by_page = Window.partitionBy(*PAGE).orderBy("_date")
     prev_date = F.lag("_date").over(by_page)
     prev_views = F.lag("pageviews").over(by_page)
@@ -167,8 +167,7 @@ def approx_distinct_titles_per_day(spark: SparkSession, tables_dir: str) -> Data
     shuffled, not broadcast.
     """
     lines = log_lines(spark, tables_dir)
-    return distinct_estimate(lines, ["projectcode", *DAY.period_cols], "pagename", "titles_estimate",
-                             rsd=TITLES_RSD, broadcast_small=False)
+    return distinct_estimate(lines, ["projectcode", *DAY.period_cols], "pagename", "titles_estimate")
 
 
 def approx_view_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,7 +207,9 @@ def file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.when(accepted, F.col("pageviews"))), F.lit(0)).alias("pageviews"))
     stamped = per_file.withColumn("stamp_hour", hour_start_of_stamp("file_name"))
     end = F.col("stamp_hour") + F.expr("INTERVAL 1 HOUR")
-    delay = F.floor(F.timestamp_diff("MICROSECOND", end, F.col("file_modified")) / F.lit(60_000_000))
+    # Minutes since the end of the hour, from the parts of both times, so no time zone takes part.
+    landed = F.hour("file_modified") * 60 + F.minute("file_modified")
+    delay = F.date_diff(F.col("file_modified"), end) * 1440 + landed - F.hour(end) * 60
     return stamped.select("file_name", "file_modified", "table_rows", "lines",
                           (F.col("table_rows") - F.col("lines")).alias("repeated"), "rejected", "pageviews",
                           "stamp_hour", delay.cast("bigint").alias("delay_minutes"))

@@ -1,14 +1,17 @@
 """Landing and maintaining stored tables: ingest, quarantine, late merges, monthly runs.
 
-Stored tables are Parquet folders partitioned by ``year/month/day``.  Writes
-use dynamic partition overwrite, so re-running a load replaces the partitions
-it produces instead of appending to them, and the commit protocol makes each
-write all-or-nothing even when executors are lost.
+Stored tables are Parquet folders partitioned by ``year/month/day``, and every
+row knows the snapshot file it comes from.  A load replaces what is stored of
+its own files and keeps the rest of each day it touches, so hours can land one
+at a time, a corrected file replaces its earlier version, and loading or
+merging the same files twice changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +22,7 @@ from trafficlens.operators.rollups import rollup
 from trafficlens.session import scratch_path
 from trafficlens.sources.csv import write_leaderboard
 from trafficlens.sources.lines import accepted_lines, classify_lines, distinct_lines, scan_logs
+from trafficlens.sources.snapshots import folder_exists
 from trafficlens.tables import read_table
 
 LEADERBOARD_DEPTH = 200
@@ -34,7 +38,7 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
     T.StructField("value", T.StringType()), T.StructField("reason", T.StringType()), *_PERIODS[:3]])
 DAILY_SCHEMA = T.StructType([
-    T.StructField("pagename", T.StringType()), T.StructField("projectcode", T.StringType()),
+    T.StructField("file_name", T.StringType()), T.StructField("pagename", T.StringType()), T.StructField("projectcode", T.StringType()),
     *_PERIODS[:3], T.StructField("bytes", T.LongType()), T.StructField("pageviews", T.LongType())])
 
 LINE_COLUMNS = [f.name for f in LINES_TABLE_SCHEMA.fields]
@@ -53,6 +57,30 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path))
 
 
+def replace_files(rows: DataFrame, files: DataFrame, path: str, schema: T.StructType) -> None:
+    """Store ``rows`` in place of what the table at ``path`` holds of ``files``.
+
+    ``files`` has ``file_name`` and the day that each file stamps; ``rows`` are
+    theirs.  Only those days are read and rewritten.  A day that is left
+    without rows keeps one of nulls, since an overwrite skips days without any.
+    """
+    spark = rows.sparkSession
+    columns = [f.name for f in schema.fields]
+    # One row per touched calendar day: bounded by the span, not the data.
+    days = files.select(*DAY_PARTITIONS).distinct().collect()
+    empty = spark.createDataFrame([tuple(day[c] if c in DAY_PARTITIONS else None for c in columns) for day in days],
+                                  schema)
+    kept = rows.select(*columns).unionByName(empty)
+    if folder_exists(path):
+        stored = spark.read.schema(schema).parquet(path).select(*columns)
+        touched = reduce(Column.__or__, (reduce(Column.__and__, (F.col(c).eqNullSafe(F.lit(day[c])) for c in DAY_PARTITIONS))
+                                         for day in days), F.lit(False))
+        others = stored.where(touched & F.col("file_name").isNotNull()).join(
+            files.select("file_name").distinct(), on="file_name", how="left_anti")
+        kept = kept.unionByName(others)
+    overwrite_partitions(materialize(kept), path, DAY_PARTITIONS)
+
+
 def ingest_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Store well-formed, stamped lines (titles raw) and quarantine the rest.
 
@@ -63,22 +91,21 @@ def ingest_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> Non
     """
     unique = distinct_lines(lines.select("file_name", "file_modified", "line_no", "value"))
     classified = materialize(classify_lines(unique))
-    accepted = classified.where(F.col("reason").isNull()).select(*LINE_COLUMNS)
-    overwrite_partitions(accepted, table_path, DAY_PARTITIONS)
-    # Rejected lines are stored by the day their file stamps (unstamped files
-    # share the null partition), so a load replaces only the days it brings.
-    rejected = classified.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "value", "reason", *DAY_PARTITIONS)
-    overwrite_partitions(rejected, quarantine_path, DAY_PARTITIONS)
+    files = classified.select("file_name", *DAY_PARTITIONS).distinct()
+    accepted = F.col("reason").isNull()
+    replace_files(classified.where(accepted), files, table_path, LINES_TABLE_SCHEMA)
+    # Rejected lines stand by the day their file stamps; unstamped files share the null partition.
+    replace_files(classified.where(~accepted), files, quarantine_path, QUARANTINE_SCHEMA)
 
 
 def read_lines_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(LINES_TABLE_SCHEMA).parquet(table_path).select(*LINE_COLUMNS)
+    stored = spark.read.schema(LINES_TABLE_SCHEMA).parquet(table_path)
+    return stored.where(F.col("file_name").isNotNull()).select(*LINE_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).select(
-        "file_name", "line_no", "value", "reason")
+    stored = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
+    return stored.where(F.col("file_name").isNotNull()).select("file_name", "line_no", "value", "reason")
 
 
 def ingest_hourly_files(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -88,49 +115,30 @@ def ingest_hourly_files(spark: SparkSession, tables_dir: str, out: str | None =
     return read_lines_table(spark, f"{root}/lines")
 
 
-def store_daily_rollup(lines: DataFrame, path: str) -> None:
-    """Write the daily rollup of accepted lines, partitioned by day."""
-    overwrite_partitions(rollup(lines, DAY).select(*DAILY_COLUMNS), path, DAY_PARTITIONS)
-
-
-def read_daily_rollup(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(DAILY_SCHEMA).parquet(path).select(*DAILY_COLUMNS)
+def merge_into_daily_rollup(lines: DataFrame, path: str) -> None:
+    """Merge accepted lines (with their ``file_name``) into the daily rollup stored at ``path``.
 
+    The rollup is stored per snapshot file, so merging a file again replaces
+    its share instead of adding to it.  A file's lines come in one batch.
+    """
+    shares = materialize(lines.groupBy("file_name", "pagename", "projectcode", *DAY_PARTITIONS).agg(
+        F.max("bytes").alias("bytes"), F.sum("pageviews").alias("pageviews")))
+    replace_files(shares, shares.select("file_name", *DAY_PARTITIONS).distinct(), path, DAILY_SCHEMA)
 
-def merge_into_daily_rollup(spark: SparkSession, late_lines: DataFrame, path: str) -> None:
-    """Upsert the daily rollup of ``late_lines`` into the stored one at ``path``.
 
-    Only the days the late lines touch are read (partition pruning) and
-    rewritten: views are summed, byte maxima combined; untouched days keep
-    their files.  The merged days are checkpointed before the overwrite, so
-    the write never reads the partitions it replaces.
-    """
-    delta = rollup(late_lines, DAY).select(*DAILY_COLUMNS)
-    delta = materialize(delta)
-    day_key = F.concat_ws("-", *DAY_PARTITIONS)
-    # One value per touched calendar day: bounded by the span, not the data.
-    touched = [r[0] for r in delta.select(day_key).distinct().collect()]
-    if not touched:
-        return
-    stored = read_daily_rollup(spark, path).where(day_key.isin(touched))
-    merged = rollup(stored.unionByName(delta), DAY).select(*DAILY_COLUMNS)
-    overwrite_partitions(materialize(merged), path, DAY_PARTITIONS)
+def read_daily_rollup(spark: SparkSession, path: str) -> DataFrame:
+    stored = spark.read.schema(DAILY_SCHEMA).parquet(path).where(F.col("file_name").isNotNull())
+    return rollup(stored, DAY).select(*DAILY_COLUMNS)
 
 
 def merge_late_files(spark: SparkSession, tables_dir: str, cutoff: str = LATE_CUTOFF,
                      out: str | None = None) -> DataFrame:
-    """Store the daily rollup of lines landed before ``cutoff``, then merge in the later ones.
-
-    A line is counted once: the late batch is the lines landed at or after
-    the cutoff that are not already among the early ones.
-    """
+    """Store the daily rollup of files landed before ``cutoff``, then merge in the later ones."""
     path = out or scratch_path(spark, "daily")
     unique = materialize(distinct_lines(read_table(spark, tables_dir, "pagecount_lines")))
-    early_rows = unique.where(F.col("file_modified") < F.lit(cutoff).cast("timestamp_ntz"))
-    late_rows = unique.where(F.col("file_modified") >= F.lit(cutoff).cast("timestamp_ntz")) \
-        .join(early_rows.select("file_name", "line_no"), on=["file_name", "line_no"], how="left_anti")
-    store_daily_rollup(accepted_lines(early_rows, on_malformed="drop"), path)
-    merge_into_daily_rollup(spark, accepted_lines(late_rows, on_malformed="drop"), path)
+    is_early = F.col("file_modified") < F.lit(cutoff).cast("timestamp_ntz")
+    for batch in (unique.where(is_early), unique.where(~is_early)):
+        merge_into_daily_rollup(accepted_lines(batch, on_malformed="drop", keep=("file_name",)), path)
     return read_daily_rollup(spark, path)
 
 

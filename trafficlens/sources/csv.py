@@ -21,6 +21,8 @@ NULL_TOKEN = "\\N"
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "nullValue": NULL_TOKEN,
     "emptyValue": '""',
     "quote": '"',

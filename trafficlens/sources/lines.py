@@ -41,20 +41,14 @@ def scan_logs(spark: SparkSession, folder: str) -> DataFrame:
             .select(F.col("_metadata.file_name").alias("file_name"), F.col("value")))
 
 
-LINE_KEY = ("file_name", "line_no")
-
-
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(file_name, line_no)``, dropping chunks delivered twice.
-
-    Copies of a line are equal in every column, so the kept copy does not
-    matter.  The de-duplication has a map-side partial step, so a chunk
-    repeated many times collapses before the shuffle; the shuffle is keyed by
-    the line, which no skew in titles, projects or hours can concentrate.
-    Parsing filters placed after it stay after the shuffle instead of being
-    pushed into the scan.
+    """One row per line, dropping chunks delivered twice.
+
+    ``lines`` has ``file_name`` and ``line_no``, which copies of a line share
+    along with every other column, so whole rows are compared.  Copies collapse
+    in hash aggregates before the shuffle, and filters on the line move below it.
     """
-    return lines.dropDuplicates(list(LINE_KEY))
+    return lines.distinct()
 
 
 def _count_field(fields: Column, index: int) -> Column:

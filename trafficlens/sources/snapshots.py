@@ -18,24 +18,28 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SUMMARY_SCHEMA = "file_name string, lines long"
 
 
 def _filesystem(folder: str):
+    """The file system of a path that Spark can write to, for use inside tasks."""
     from pyarrow import fs
 
+    scheme, found, rest = folder.partition("://")
+    if found and scheme in ("s3a", "s3n"):          # Hadoop's names for what others call s3
+        folder = f"s3://{rest}"
     filesystem, root = fs.FileSystem.from_uri(folder)
     return filesystem, root.rstrip("/")
 
 
 def folder_exists(folder: str) -> bool:
-    from pyarrow import fs
-
-    filesystem, root = _filesystem(folder)
-    return filesystem.get_file_info(root).type != fs.FileType.NotFound
+    """Whether a path exists, in any storage that the active session reaches."""
+    context = SparkSession.active().sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()).exists(path)
 
 
 def _writer(folder: str, name_col: str, value_col: str):

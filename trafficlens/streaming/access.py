@@ -1,17 +1,13 @@
 """Counting article requests per page and hour from the request stream.
 
-Records arrive in ``received_at`` order.  A request counts when it is an
-article view and it arrived before its hour's end plus two hours of allowed
-lateness (``received_at < hour_start + 3 hours``); later ones are counted
-separately as left out for lateness.  Exact repeats (relay retries) count
-once: Structured Streaming's de-duplication state, keyed by the whole record
-and evicted by a watermark on ``received_at``, drops copies even when they
-arrive in different micro-batches.
-
-Each micro-batch's counts are written as that batch's delta (dynamic
-partition overwrite by batch id, so a replayed batch rewrites rather than
-adds), and the stored result is the sum of all deltas.  Progress is recorded
-in the checkpoint folder, so a restart resumes without double counting.
+A request counts when it is an article view and it arrived before its hour's
+end plus two hours of allowed lateness (``received_at < hour_start + 3 hours``);
+later ones are counted separately as left out for lateness.
+
+Each micro-batch's article views are stored under its batch id, so a replayed
+batch rewrites rather than adds.  Counts are taken over the distinct records
+stored, so exact repeats (relay retries) count once however far apart they
+arrive.  Progress is recorded in the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -24,20 +20,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trafficlens.plans.ingest import overwrite_partitions
-from trafficlens.sources.access_log import ARTICLE_URL, hour_start
+from trafficlens.sources.access_log import ARTICLE_URL, distinct_requests, hourly_page_counts, page_requests
 from trafficlens.tables import ACCESS_LOG
 
 #: Allowed lateness after the end of a request's hour.
 ALLOWED_LATENESS_HOURS = 2
-#: Copies of a record carry its receive time, so they cannot be further apart
-#: than the lateness the stream tolerates.
-DEDUPE_WATERMARK = "3 hours"
-
-COUNTS_SCHEMA = T.StructType([
-    T.StructField("projectcode", T.StringType()), T.StructField("pagename", T.StringType()),
-    T.StructField("hour_start", T.TimestampNTZType()), T.StructField("pageviews", T.LongType()),
-    T.StructField("bytes", T.LongType()), T.StructField("batch", T.LongType())])
-LATE_SCHEMA = T.StructType([T.StructField("late_records", T.LongType()), T.StructField("batch", T.LongType())])
+VIEW_SCHEMA = T.StructType([*ACCESS_LOG.fields, T.StructField("batch", T.LongType())])
 
 
 @dataclass(frozen=True)
@@ -45,37 +33,18 @@ class AccessCountsStore:
     root: str
 
     @property
-    def deltas(self) -> str:
-        return f"{self.root}/deltas"
-
-    @property
-    def late(self) -> str:
-        return f"{self.root}/late"
+    def views(self) -> str:
+        return f"{self.root}/views"
 
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
 
-def _overwrite_batch(df: DataFrame, path: str) -> None:
-    overwrite_partitions(df, path, ["batch"])
-
-
 def apply_batch(batch: DataFrame, batch_id: int, store: AccessCountsStore) -> None:
-    url = F.col("url")
-    views = batch.where(url.rlike(ARTICLE_URL)).withColumn("hour_start", hour_start(F.col("ts")))
-    deadline = F.col("hour_start") + F.expr(f"INTERVAL {ALLOWED_LATENESS_HOURS + 1} HOURS")
-    on_time = F.col("received_at") < deadline
-    views = views.withColumn("_on_time", on_time)
-    counts = (views.where(F.col("_on_time"))
-              .groupBy(F.regexp_extract(url, ARTICLE_URL, 1).alias("projectcode"),
-                       F.regexp_extract(url, ARTICLE_URL, 2).alias("pagename"), "hour_start")
-              .agg(F.count(F.lit(1)).alias("pageviews"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes"))
-              .withColumn("batch", F.lit(batch_id).cast("long")))
-    _overwrite_batch(counts, store.deltas)
-    late = views.where(~F.col("_on_time")).agg(F.count(F.lit(1)).alias("late_records")) \
-        .withColumn("batch", F.lit(batch_id).cast("long"))
-    _overwrite_batch(late, store.late)
+    """Store the article views of one micro-batch."""
+    views = batch.where(F.col("url").rlike(ARTICLE_URL)).withColumn("batch", F.lit(batch_id).cast("long"))
+    overwrite_partitions(views, store.views, ["batch"])
 
 
 def start_access_stream(spark: SparkSession, landing: str, store: AccessCountsStore,
@@ -83,23 +52,24 @@ def start_access_stream(spark: SparkSession, landing: str, store: AccessCountsSt
     """Start (or resume) counting from Parquet chunks of the request log in ``landing``."""
     source = (spark.readStream.schema(ACCESS_LOG)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing))
-    # Watermarks need a TIMESTAMP; receive times are wall-clock values.
-    timed = source.withColumn("_received", F.col("received_at").cast("timestamp"))
-    unique = timed.withWatermark("_received", DEDUPE_WATERMARK).dropDuplicates()
-    writer = (unique.writeStream.option("checkpointLocation", store.checkpoint)
+    writer = (source.writeStream.option("checkpointLocation", store.checkpoint)
               .foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, store)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _views(spark: SparkSession, store: AccessCountsStore, on_time: bool) -> DataFrame:
+    """The distinct article views that arrived in time for their hour, or those that did not."""
+    views = page_requests(distinct_requests(spark.read.schema(VIEW_SCHEMA).parquet(store.views).drop("batch")))
+    deadline = F.col("hour_start") + F.expr(f"INTERVAL {ALLOWED_LATENESS_HOURS + 1} HOURS")
+    return views.where((F.col("received_at") < deadline) == F.lit(on_time))
+
+
 def read_counts(spark: SparkSession, store: AccessCountsStore) -> DataFrame:
-    """Requests and bytes per page and hour, summed over all batches."""
-    deltas = spark.read.schema(COUNTS_SCHEMA).parquet(store.deltas)
-    return deltas.groupBy("projectcode", "pagename", "hour_start").agg(
-        F.sum("pageviews").alias("pageviews"), F.sum("bytes").cast("bigint").alias("bytes"))
+    """Requests and bytes per page and hour, over all batches."""
+    return hourly_page_counts(_views(spark, store, True))
 
 
 def late_records(spark: SparkSession, store: AccessCountsStore) -> int:
     """Article requests left out because they arrived after the allowed lateness."""
-    total = spark.read.schema(LATE_SCHEMA).parquet(store.late).agg(F.sum("late_records")).first()[0]
-    return int(total or 0)
+    return _views(spark, store, False).count()

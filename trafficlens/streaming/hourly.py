@@ -3,17 +3,13 @@
 The source is a folder where chunks of snapshot lines (``file_name,
 file_modified, line_no, value``) land over time as Parquet files.  The stream:
 
-* drops repeated lines with Structured Streaming's state
-  (``dropDuplicates`` on the line key, evicted by a watermark on
-  ``file_modified``), so a chunk delivered twice counts once;
-* in ``foreachBatch``, rolls the batch's accepted lines up by page and hour and
-  writes them as the batch's *delta*, partitioned by day and batch id with
+* stores each batch's accepted lines, partitioned by day and batch id with
   dynamic partition overwrite -- replaying a batch after a failure rewrites
-  exactly its own delta, never doubling it;
-* recomputes only the days the batch touched, from all deltas of those days
-  (only those days' folders are opened), and overwrites those day partitions
-  of the stored hourly table -- a late file revises its hour instead of being
-  dropped, and no hour is ever closed early;
+  exactly its own lines;
+* rebuilds only the days the batch touched, from the distinct lines stored for
+  them (only those days' folders are opened), and overwrites those day
+  partitions of the hourly table -- a chunk delivered twice counts once, and a
+  line counts however late it lands;
 * optionally re-ranks the hours of the touched days into a stored top-200
   leaderboard.
 
@@ -36,18 +32,17 @@ from trafficlens.functions.periods import DAY, HOUR, PERIOD_COLUMNS
 from trafficlens.operators.ranking import top_ranks
 from trafficlens.operators.rollups import rollup
 from trafficlens.plans.ingest import overwrite_partitions
-from trafficlens.sources.lines import accepted_lines
+from trafficlens.sources.lines import accepted_lines, distinct_lines
 from trafficlens.tables import PAGECOUNT_LINES
 
 LEADERBOARD_DEPTH = 200
-#: How long after a line's landing time a copy of it may still arrive.
-DEDUPE_WATERMARK = "1 day"
 
 _PERIOD_FIELDS = [T.StructField(p, T.StringType()) for p in PERIOD_COLUMNS]
 HOURLY_SCHEMA = T.StructType([
     T.StructField("pagename", T.StringType()), T.StructField("projectcode", T.StringType()),
     T.StructField("bytes", T.LongType()), T.StructField("pageviews", T.LongType()), *_PERIOD_FIELDS])
-DELTA_SCHEMA = T.StructType([*HOURLY_SCHEMA.fields, T.StructField("batch", T.LongType())])
+LINE_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+                            *HOURLY_SCHEMA.fields])
 LEADERBOARD_SCHEMA = T.StructType([*HOURLY_SCHEMA.fields, T.StructField("hour_rank", T.IntegerType())])
 
 ROLLUP_COLUMNS = ["pagename", "projectcode", *PERIOD_COLUMNS, "bytes", "pageviews"]
@@ -60,8 +55,8 @@ class HourlyStore:
     root: str
 
     @property
-    def deltas(self) -> str:
-        return f"{self.root}/deltas"
+    def lines(self) -> str:
+        return f"{self.root}/lines"
 
     @property
     def hourly(self) -> str:
@@ -104,25 +99,26 @@ def _read_days(spark: SparkSession, root: str, schema: T.StructType, days: list[
 
 
 def apply_batch(batch: DataFrame, batch_id: int, store: HourlyStore, leaderboard: bool) -> None:
-    """Fold one micro-batch of de-duplicated lines into the stored tables.
+    """Store one micro-batch of lines and rebuild the days that it touches.
 
-    The batch's delta is persisted for the length of the batch (it is written
-    and its days listed); every later read opens only the touched days'
-    folders, so the work per batch follows the batch, not the stream's age.
+    The batch is persisted while it is written and its days are listed; every
+    later read opens only the touched days' folders, so the work per batch
+    follows the batch and those days, not the stream's age.
     """
     spark = batch.sparkSession
-    lines = accepted_lines(batch.select("file_name", "value"), on_malformed="drop")
-    delta = rollup(lines, HOUR).withColumn("batch", F.lit(batch_id).cast("long")).persist()
+    lines = accepted_lines(batch.select("file_name", "line_no", "value"), on_malformed="drop",
+                           keep=("file_name", "line_no"))
+    lines = lines.withColumn("batch", F.lit(batch_id).cast("long")).persist()
     try:
         # One row per touched calendar day: bounded by the span, not the data.
-        touched = [tuple(r) for r in delta.select(*DAY_PARTITIONS).distinct().collect()]
+        touched = [tuple(r) for r in lines.select(*DAY_PARTITIONS).distinct().collect()]
         if not touched:
             return
-        _overwrite_partitions(delta, store.deltas, [*DAY_PARTITIONS, "batch"])
+        _overwrite_partitions(lines, store.lines, [*DAY_PARTITIONS, "batch"])
     finally:
-        delta.unpersist()
-    deltas = _read_days(spark, store.deltas, DELTA_SCHEMA, touched)
-    hours = rollup(deltas, HOUR).select(*ROLLUP_COLUMNS)
+        lines.unpersist()
+    stored_lines = distinct_lines(_read_days(spark, store.lines, LINE_SCHEMA, touched).drop("batch"))
+    hours = rollup(stored_lines, HOUR).select(*ROLLUP_COLUMNS)
     _overwrite_partitions(hours, store.hourly, DAY_PARTITIONS)
     if leaderboard:
         stored = _read_days(spark, store.hourly, HOURLY_SCHEMA, touched).select(*ROLLUP_COLUMNS)
@@ -140,11 +136,7 @@ def start_hourly_stream(spark: SparkSession, landing: str, store: HourlyStore, l
     """
     source = (spark.readStream.schema(PAGECOUNT_LINES)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing))
-    # Watermarks need a TIMESTAMP; landing times are wall-clock values.
-    timed = source.withColumn("_landed", F.col("file_modified").cast("timestamp"))
-    unique = (timed.withWatermark("_landed", DEDUPE_WATERMARK)
-              .dropDuplicates(["file_name", "line_no", "_landed"]))
-    writer = (unique.writeStream.option("checkpointLocation", store.checkpoint)
+    writer = (source.writeStream.option("checkpointLocation", store.checkpoint)
               .foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, store, leaderboard)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
