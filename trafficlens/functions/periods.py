@@ -52,12 +52,6 @@ def stamp(file_name: Column) -> Column:
     return F.nullif(F.regexp_extract(file_name, STAMP_PATTERN, 0), F.lit(""))
 
 
-def stamp_part(file_name: Column, part: str) -> Column:
-    """One period string of the stamp in a file name, null when there is none."""
-    start, length = STAMP_SLICES[part]
-    return F.substring(stamp(file_name), start, length)
-
-
 def with_periods(df, file_col: str = "file_name"):
     """Add ``year, month, day, hour`` from the stamp in ``file_col``.
 

@@ -18,9 +18,9 @@ counts* of each period and joined back:
    skew-join split needs.
 
 For a top-k cut, the value side is cut to ``k`` ranks first and the rows are
-pre-filtered against a floor with one row per ranking group (broadcast: a
-group is a calendar period, or a project's period, so its size does not grow
-with the volume of lines), so only leaderboard candidates are shuffled.
+pre-filtered against a floor with one row per ranking group, so only leaderboard
+candidates are shuffled.  The floor is broadcast if groups are calendar periods;
+with other keys its size follows the data, and Spark chooses the join.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trafficlens.functions.periods import Grain, grain
+from trafficlens.functions.periods import HOUR, Grain, grain
 
 
 def value_ranks(df: DataFrame, keys: list[str], rank_col: str,
@@ -66,7 +66,7 @@ def dense_rank_within(df: DataFrame, keys: list[str], rank_col: str,
     if limit is not None:
         floor = ranked.groupBy(*keys).agg(F.min(measure).alias("_floor"),
                                           F.max(F.col(measure).isNull()).alias("_keeps_null"))
-        rows = _join_on(df, F.broadcast(floor), keys)
+        rows = _join_on(df, F.broadcast(floor) if set(keys) <= set(HOUR.period_cols) else floor, keys)
         rows = rows.where((F.col(measure) >= F.col("_floor"))
                           | (F.col(measure).isNull() & F.col("_keeps_null"))).drop("_floor", "_keeps_null")
     joined = _join_on(rows, ranked, [*keys, measure])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trafficlens.functions.periods import GRAINS, Grain, grain, period_start
+from trafficlens.functions.periods import GRAINS, period_start
 from trafficlens.operators.ranking import narrow_leaderboard
 
 BLANK_LABEL = "main page"
@@ -49,7 +49,3 @@ def chart_series(boards: dict[str, DataFrame], n: int = 25, label: str = BLANK_L
             "pageviews")
         out = part if out is None else out.unionByName(part)
     return out
-
-
-def with_period_start(board: DataFrame, g: Grain | str, col: str = "time") -> DataFrame:
-    return board.withColumn(col, period_start(grain(g)))

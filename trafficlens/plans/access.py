@@ -5,7 +5,7 @@ Each function takes ``(spark, tables_dir)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trafficlens.operators.approx import distinct_estimate
@@ -16,6 +16,7 @@ from trafficlens.sources.snapshots import write_snapshot_files
 from trafficlens.tables import read_table
 
 HEAVY_MIN_REQUESTS = 20
+SESSION_IDLE = "INTERVAL 30 MINUTES"
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,3 +70,28 @@ def approx_distinct_clients_hourly(spark: SparkSession, tables_dir: str) -> Data
     requests = A.distinct_requests(_log(spark, tables_dir)).withColumn("hour_start", A.hour_start(F.col("ts")))
     return distinct_estimate(requests, ["hour_start"], "client_ip", "clients_estimate",
                              extra_aggs=(F.count(F.lit(1)).alias("requests"),))
+
+
+def page_view_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's requests grouped into sessions separated by 30 idle minutes or more.
+
+    Requests of one half hour of the clock are never that far apart, so they
+    are summed up first.  Sessions are then found among a client's half hours,
+    of which there are no more than the span has, however busy the client.
+    """
+    log = A.distinct_requests(_log(spark, tables_dir))
+    page = F.when(F.col("url").rlike(A.ARTICLE_URL), F.struct(
+        F.regexp_extract("url", A.ARTICLE_URL, 1), F.regexp_extract("url", A.ARTICLE_URL, 2)))
+    summed = materialize(log.groupBy("client_ip", A.half_hour_start(F.col("ts")).alias("half_hour"), page.alias("page"))
+                         .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("requests")))
+    halves = summed.groupBy("client_ip", "half_hour").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy("client_ip").orderBy("half_hour")
+    goes_on = F.col("first") < F.lag("last").over(in_order) + F.expr(SESSION_IDLE)
+    starts = halves.withColumn("start", F.when(~F.coalesce(goes_on, F.lit(False)), F.col("first"))).select(
+        F.col("client_ip").alias("_client"), F.col("half_hour").alias("_half_hour"),
+        F.last("start", ignorenulls=True).over(in_order).alias("session_start"))
+    same = F.col("client_ip").eqNullSafe(F.col("_client")) & F.col("half_hour").eqNullSafe(F.col("_half_hour"))
+    views = F.when(F.col("page").isNotNull(), F.col("requests")).otherwise(0)
+    return summed.join(starts, same).groupBy("client_ip", "session_start").agg(
+        F.max("last").alias("session_end"), F.sum("requests").alias("requests"),
+        F.sum(views).alias("page_views"), F.count_distinct("page").alias("pages"))

@@ -32,3 +32,19 @@ WHERE regexp_matches(url, '^http://([^.]+)\.encyclo\.example/wiki/([^?]+)')
   AND received_at < date_trunc('hour', ts) + INTERVAL 3 HOUR
 GROUP BY 1, 2, 3
 """
+
+PAGE_VIEW_SESSIONS_SQL = r"""
+WITH gaps AS (
+    SELECT *, lag(ts) OVER (PARTITION BY client_ip ORDER BY ts) AS before FROM (SELECT DISTINCT * FROM access_log)
+),
+numbered AS (
+    SELECT *, CASE WHEN regexp_matches(url, '^http://([^.]+)\.encyclo\.example/wiki/([^?]+)')
+                   THEN regexp_extract(url, '^http://([^.]+)\.encyclo\.example/wiki/([^?]+)') END AS page,
+           sum(CASE WHEN ts < before + INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
+               OVER (PARTITION BY client_ip ORDER BY ts) AS session
+    FROM gaps
+)
+SELECT client_ip, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests,
+       count(page) AS page_views, count(DISTINCT page) AS pages
+FROM numbered GROUP BY client_ip, session
+"""

@@ -18,8 +18,8 @@ from trafficlens.functions.periods import DAY, HOUR, MONTH, period_start
 from trafficlens.functions.periods import hour_start_of_stamp
 from trafficlens.operators.approx import distinct_estimate
 from trafficlens.operators.materialize import materialize
-from trafficlens.operators.ranking import top_ranks
-from trafficlens.operators.rollups import PAGE, rollups
+from trafficlens.operators.ranking import top_ranks, value_ranks
+from trafficlens.operators.rollups import PAGE
 from trafficlens.plans import leaderboards
 from trafficlens.plans.common import log_lines
 from trafficlens.sources.lines import classify_lines
@@ -53,18 +53,26 @@ def distinct_pages_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def blank_title_share_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per project and month: views on titles that clean to nothing, and how many raw titles do."""
-    lines = materialize(log_lines(spark, tables_dir, raw_title=True))
+    lines = log_lines(spark, tables_dir, raw_title=True)
     blank = F.col("pagename") == F.lit("")
     keys = ["projectcode", *MONTH.period_cols]
-    views = lines.groupBy(*keys).agg(
+    out = lines.groupBy(*keys).agg(
         F.coalesce(F.sum(F.when(blank, F.col("pageviews"))), F.lit(0)).alias("blank_views"),
-        F.sum("pageviews").alias("total_views"))
-    raw_blank = lines.where(blank).select(*keys, "raw_pagename").distinct() \
-        .groupBy(*keys).agg(F.count(F.lit(1)).alias("blank_titles"))
-    out = views.join(raw_blank, on=keys, how="left")
+        F.sum("pageviews").alias("total_views"),
+        F.count_distinct(F.when(blank, F.col("raw_pagename"))).alias("blank_titles"))
     share = F.when(F.col("total_views") == 0, F.lit(0.0)).otherwise(F.col("blank_views") / F.col("total_views"))
-    return out.select(*keys, "blank_views", "total_views", share.alias("share"),
-                      F.coalesce(F.col("blank_titles"), F.lit(0)).alias("blank_titles"))
+    return out.select(*keys, "blank_views", "total_views", share.alias("share"), "blank_titles")
+
+
+def project_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each project's share of all views per day, for capacity reports; titles play no part."""
+    lines = log_lines(spark, tables_dir, mode=None)
+    projects = materialize(lines.groupBy("projectcode", *DAY.period_cols).agg(F.sum("pageviews").alias("pageviews")))
+    # One row per day of the span: a calendar bound.
+    days = projects.groupBy(*DAY.period_cols).agg(F.sum("pageviews").alias("total_pageviews"))
+    share = F.coalesce(F.try_divide("pageviews", "total_pageviews"), F.lit(0.0))
+    return projects.join(F.broadcast(days), on=list(DAY.period_cols)).select(
+        "projectcode", *DAY.period_cols, "pageviews", "total_pageviews", share.alias("share"))
 
 
 def _hour_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,11 +102,10 @@ def missing_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trending_pages_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily rows with at least 100 views and at least five times the day before.
 
-    The previous day's views come from a window over each page's days (rows
-    of the daily rollup are already partitioned by page); days whose previous
-    calendar day has no lines at all are left out.
+    The previous day's views come from a window over each page's days; days
+    whose previous calendar day has no lines at all are left out.
     """
-    daily = rollups(log_lines(spark, tables_dir), store=True)[DAY.name]
+    daily = materialize(leaderboards.rollup_day(spark, tables_dir))
     # A file name can stamp a day that does not exist; it has no day before.
     stamp = F.try_to_timestamp(F.concat_ws("-", "year", "month", "day"), F.lit("yyyy-MM-dd"))
     dated = daily.withColumn("_date", stamp.cast("date"))
@@ -120,25 +127,30 @@ def _month_index(year: str = "year", month: str = "month"):
 
 
 def rank_changes_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly leaderboard rows with the page's rank the calendar month before."""
-    ranked = materialize(leaderboards.rank_month(spark, tables_dir).withColumn("_m", _month_index()))
-    by_page = Window.partitionBy(*PAGE).orderBy("_m")
-    prev = F.when(F.lag("_m").over(by_page) == F.col("_m") - 1, F.lag("month_rank").over(by_page))
-    with_prev = ranked.withColumn("prev_month_rank", prev.cast("int"))
-    board = with_prev.where(F.col("month_rank") <= leaderboards.LEADERBOARD_DEPTH)
-    return board.select(*PAGE, *MONTH.period_cols, "pageviews", "month_rank", "prev_month_rank",
+    """Monthly leaderboard rows with the page's rank the calendar month before.
+
+    Only the rows that a leaderboard page had the month before are ranked.
+    """
+    monthly = materialize(leaderboards.rollup_month(spark, tables_dir))
+    board = materialize(top_ranks(monthly, MONTH, leaderboards.LEADERBOARD_DEPTH)
+                        .withColumn("_before", _month_index() - 1))
+    before = monthly.withColumn("_before", _month_index()).join(
+        board.select(*PAGE, "_before"), on=[*PAGE, "_before"], how="left_semi")
+    ranks = value_ranks(monthly, list(MONTH.period_cols), "prev_month_rank")
+    before = before.join(ranks, on=[*MONTH.period_cols, "pageviews"]).select(*PAGE, "_before", "prev_month_rank")
+    return board.join(before, on=[*PAGE, "_before"], how="left").select(*PAGE, *MONTH.period_cols, "pageviews", "month_rank", "prev_month_rank",
                         (F.col("prev_month_rank") - F.col("month_rank")).alias("rank_change"))
 
 
 def new_entries_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly leaderboard rows of pages that were not on the previous month's leaderboard."""
-    ranked = materialize(leaderboards.rank_month(spark, tables_dir).withColumn("_m", _month_index()))
-    board = ranked.where(F.col("month_rank") <= leaderboards.LEADERBOARD_DEPTH)
+    monthly = materialize(leaderboards.rollup_month(spark, tables_dir).withColumn("_m", _month_index()))
+    board = top_ranks(monthly, MONTH, leaderboards.LEADERBOARD_DEPTH)
     by_page = Window.partitionBy(*PAGE).orderBy("_m")
     on_previous = F.lag("_m").over(by_page) == F.col("_m") - 1
     entered = board.withColumn("_kept", F.coalesce(on_previous, F.lit(False))).where(~F.col("_kept"))
     # One row per month of the span: a calendar bound.
-    months = ranked.select((F.col("_m") + 1).alias("_m")).distinct()
+    months = monthly.select((F.col("_m") + 1).alias("_m")).distinct()
     entered = entered.join(F.broadcast(months), on="_m", how="left_semi")
     return entered.select(*PAGE, *MONTH.period_cols, "bytes", "pageviews", "month_rank")
 
@@ -162,9 +174,7 @@ def page_daily_series_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_titles_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct cleaned titles per project and day, estimated within 5%.
 
-    HyperLogLog++ at 1% rsd, recounted exactly for small project-days.  The
-    list of small project-days grows with the number of projects, so it is
-    shuffled, not broadcast.
+    One HyperLogLog sketch per project and day.
     """
     lines = log_lines(spark, tables_dir)
     return distinct_estimate(lines, ["projectcode", *DAY.period_cols], "pagename", "titles_estimate")

@@ -15,6 +15,15 @@ SELECT projectcode, year, month, count(*) AS pages, CAST(sum(pageviews) AS BIGIN
 FROM ({ROLLUP_MONTH_SQL}) GROUP BY projectcode, year, month
 """
 
+PROJECT_SHARE_BY_DAY_SQL = f"""
+WITH p AS (SELECT projectcode, year, month, day, sum(pageviews) AS views
+           FROM ({ACCEPTED_LINES_SQL}) GROUP BY projectcode, year, month, day),
+t AS (SELECT *, sum(views) OVER (PARTITION BY year, month, day) AS total FROM p)
+SELECT projectcode, year, month, day, CAST(views AS BIGINT) AS pageviews, CAST(total AS BIGINT) AS total_pageviews,
+       CASE WHEN total = 0 THEN 0.0 ELSE views / total END AS share
+FROM t
+"""
+
 BLANK_TITLE_SHARE_MONTH_SQL = f"""
 WITH l AS ({ACCEPTED_LINES_SQL})
 SELECT projectcode, year, month,

@@ -46,7 +46,7 @@ def series_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chart_series(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Top-25 chart series of all four leaderboards, read back from their CSV folders."""
-    return S.chart_series(report_from_tables(spark, tables_dir, out))
+    return S.chart_series(report_from_tables(spark, tables_dir, out, features=False))
 
 
 def hourly_leaderboard_with_features(spark: SparkSession, tables_dir: str) -> DataFrame:

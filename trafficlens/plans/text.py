@@ -43,15 +43,24 @@ def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.remove_stop_words(stems, "rawTokens", "tokens", stop_words(spark, tables_dir))
 
 
-def hourly_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows of the hourly rollup with their title tokens: the TF-IDF documents."""
-    hourly = materialize(leaderboards.rollup_hour(spark, tables_dir))
-    return X.with_tokens(hourly, "pagename", stop_words(spark, tables_dir))
+def hourly_terms(hourly: DataFrame, stop: list[str]) -> DataFrame:
+    """``tf`` of every bucket used by each row of the hourly rollup.
+
+    Terms depend on the title alone, so they are derived once per distinct
+    title and joined back.  Blank titles have none and stay out of the join.
+    """
+    hourly = hourly.select(*DOC_KEYS).where(F.col("pagename") != "")
+    titles = X.with_tokens(hourly.select("pagename").distinct(), "pagename", stop)
+    terms = X.with_term_frequency(titles, "tokens", "_tf").select("pagename", X.vector_entries("_tf").alias("_terms"))
+    rows = hourly.join(terms.where(F.size("_terms") > 0), on="pagename")
+    return rows.select(*DOC_KEYS, F.explode("_terms").alias("_e")).select(
+        *DOC_KEYS, "_e.bucket", F.col("_e.value").cast("bigint").alias("tf"))
 
 
 def term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashed term counts per hourly page row and bucket (100,000 buckets)."""
-    return X.term_rows(hourly_documents(spark, tables_dir), DOC_KEYS)
+    hourly = materialize(leaderboards.rollup_hour(spark, tables_dir))
+    return hourly_terms(hourly, stop_words(spark, tables_dir))
 
 
 def idf_table(docs: DataFrame, stop: list[str], title_col: str = "pagename") -> DataFrame:
@@ -84,8 +93,7 @@ def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     stop = stop_words(spark, tables_dir)
     hourly = materialize(leaderboards.rollup_hour(spark, tables_dir))
     idf = materialize(idf_table(hourly, stop))
-    tf = X.term_rows(X.with_tokens(hourly, "pagename", stop), DOC_KEYS)
-    weighted = tf.join(F.broadcast(idf.select("bucket", "idf")), on="bucket", how="inner")
+    weighted = hourly_terms(hourly, stop).join(F.broadcast(idf.select("bucket", "idf")), on="bucket", how="inner")
     return weighted.select(*DOC_KEYS, "bucket", "tf", "idf", (F.col("tf") * F.col("idf")).alias("weight"))
 
 

@@ -11,7 +11,6 @@ is skipped with the header line.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficlens.functions.periods import Grain, grain
@@ -103,8 +102,3 @@ def write_leaderboard(board: DataFrame, path: str, g: Grain | str, single_file:
     """Write a leaderboard in its export column order, sorted by period and rank."""
     g = grain(g)
     write_csv(board, path, single_file, sort_by=[*g.period_cols, g.rank_col, "pagename", "projectcode"])
-
-
-def text_columns(df: DataFrame) -> DataFrame:
-    """All columns as the text a CSV file holds (for comparing exports)."""
-    return df.select([F.col(c).cast("string").alias(c) for c in df.columns])
