@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from trafficlens.functions.stemmer import porter_stem as stem
 from trafficlens.functions.titles import canonical_title
 from trafficlens.plans import ingest
+from trafficlens.plans.analytics import page_view_surges
+from trafficlens.plans.leaderboards import top_pages_day
 from trafficlens.sources.access_log import hour_start
 from trafficlens.sources.csv import write_csv
 from trafficlens.sources.lines import accepted_lines
@@ -95,3 +97,40 @@ def test_csv_keeps_white_space_around_fields(spark):
     path = f"{tempfile.mkdtemp()}/out"
     write_csv(spark.createDataFrame([("\ten\t", " a ")], "p string, t string"), path)
     assert spark.read.option("header", "true").csv(path).collect() == [("\ten\t", " a ")]
+
+
+def test_a_corrected_file_without_lines_leaves_nothing_behind(spark, tmp_path):
+    # Made-up lines: one file has a reject, and both come again, one of them empty.
+    table, quarantine = str(tmp_path / "lines"), str(tmp_path / "quarantine")
+    schema = "file_name string, file_modified timestamp_ntz, line_no long, value string"
+    landed = dt.datetime(2010, 1, 2)
+    names = [f"pagecounts-20100101-{hour}0000.gz" for hour in ("00", "01")]
+    first = [(names[0], landed, 1, "en A 1 1"), (names[0], landed, 2, "broken"), (names[1], landed, 1, "en B 2 2")]
+    ingest.ingest_lines(spark.createDataFrame(first, schema), table, quarantine, load=1)
+    again = spark.createDataFrame([(names[1], landed, 1, "en B 3 3")], schema)
+    files = spark.createDataFrame([(name,) for name in names], "file_name string")
+    for _ in range(2):
+        ingest.ingest_lines(again, table, quarantine, files, load=2)
+        stored = ingest.read_lines_table(spark, table, ["file_name", "pageviews", "load"])
+        assert [tuple(row) for row in stored.collect()] == [(names[1], 3, 2)]
+        assert ingest.read_quarantine(spark, quarantine).count() == 0
+
+
+def test_published_boards_end_up_final(spark, sf0001, tmp_path):
+    path = str(tmp_path / "boards")
+    changes = ingest.leaderboard_corrections_day(spark, sf0001, out=path)
+    final = top_pages_day(spark, sf0001).select("pagename", "projectcode", "year", "month", "day", "pageviews", "day_rank")
+    stored = spark.read.schema(ingest.BOARD_SCHEMA).parquet(path).select(final.columns)
+    assert changes.count() > 0 and sorted(stored.collect()) == sorted(final.collect())
+
+
+def test_surges_are_runs_of_days_far_above_the_median(spark, tmp_path):
+    # Made-up views of one page on ten delivered days; another page delivers the days it lacks.
+    views = {1: 10, 2: 10, 3: 400, 4: 400, 5: 10, 7: 90, 8: 500, 9: 10, 10: 10}
+    rows = [(f"pagecounts-201001{day:02}-000000.gz", 1, f"en A {n} 1") for day, n in views.items()]
+    rows += [(f"pagecounts-201001{day:02}-000000.gz", 2, "en B 1 1") for day in range(1, 11)]
+    spark.createDataFrame(rows, "file_name string, line_no long, value string").write.parquet(
+        str(tmp_path / "pagecount_lines.parquet"))
+    found = sorted(page_view_surges(spark, str(tmp_path)).collect())
+    assert [(r.pagename, r.first_day.day, r.last_day.day, r.days, r.pageviews, r.peak_day.day, r.peak_views, r.usual_views)
+            for r in found] == [("a", 3, 4, 2, 800, 3, 400, 10.0), ("a", 8, 8, 1, 500, 8, 500, 10.0)]

@@ -58,12 +58,17 @@ JOBS = {
     "access_log_hourly_counts": access.access_log_hourly_counts,
     "heavy_clients_hourly": access.heavy_clients_hourly,
     "approx_distinct_clients_hourly": access.approx_distinct_clients_hourly,
+    "page_view_sessions": access.page_view_sessions,
+    "page_transitions": access.page_transitions,
+    "compare_requests_with_snapshots": access.compare_requests_with_snapshots,
     "hourly_totals_by_project": analytics.hourly_totals_by_project,
+    "project_share_by_day": analytics.project_share_by_day,
     "distinct_pages_by_month": analytics.distinct_pages_by_month,
     "blank_title_share_month": analytics.blank_title_share_month,
     "traffic_spike_hours": analytics.traffic_spike_hours,
     "missing_hours": analytics.missing_hours,
     "trending_pages_daily": analytics.trending_pages_daily,
+    "page_view_surges": analytics.page_view_surges,
     "rank_changes_month": analytics.rank_changes_month,
     "new_entries_month": analytics.new_entries_month,
     "page_daily_series_filled": analytics.page_daily_series_filled,
@@ -73,6 +78,8 @@ JOBS = {
     "file_audit": analytics.file_audit,
     "ingest_hourly_files": ingest.ingest_hourly_files,
     "merge_late_files": ingest.merge_late_files,
+    "archive_hourly_files": ingest.archive_hourly_files,
+    "leaderboard_corrections_day": ingest.leaderboard_corrections_day,
     "forecast_page_views": models.forecast_page_views,
     "title_clusters": models.title_clusters,
     "title_topics": models.title_topics,

@@ -1,15 +1,18 @@
-"""Request-log jobs: de-duplication, hourly page counts, heavy clients.
+"""Request-log jobs: de-duplication, hourly page counts, heavy clients, sessions, click paths.
 
 Each function takes ``(spark, tables_dir)`` and returns a lazy DataFrame.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trafficlens.functions.periods import HOUR
+from trafficlens.functions.titles import clean_title
 from trafficlens.operators.approx import distinct_estimate
 from trafficlens.operators.materialize import materialize
+from trafficlens.plans.common import log_lines
 from trafficlens.session import scratch_path
 from trafficlens.sources import access_log as A
 from trafficlens.sources.snapshots import write_snapshot_files
@@ -72,12 +75,30 @@ def approx_distinct_clients_hourly(spark: SparkSession, tables_dir: str) -> Data
                              extra_aggs=(F.count(F.lit(1)).alias("requests"),))
 
 
+def _session_starts(halves: DataFrame) -> DataFrame:
+    """The session that each half hour of a client belongs to, by its first request.
+
+    ``halves`` has ``client_ip, half_hour`` and the ``first`` and ``last`` request
+    in it.  Requests of one half hour of the clock are never 30 minutes apart,
+    so a session begins with the first request of a half hour.
+    """
+    in_order = Window.partitionBy("client_ip").orderBy("half_hour")
+    goes_on = F.col("first") < F.lag("last").over(in_order) + F.expr(SESSION_IDLE)
+    return halves.withColumn("start", F.when(~F.coalesce(goes_on, F.lit(False)), F.col("first"))).select(
+        F.col("client_ip").alias("_client"), F.col("half_hour").alias("_half_hour"),
+        F.last("start", ignorenulls=True).over(in_order).alias("session_start"))
+
+
+def _same_half_hour() -> Column:
+    return F.col("client_ip").eqNullSafe(F.col("_client")) & F.col("half_hour").eqNullSafe(F.col("_half_hour"))
+
+
 def page_view_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each client's requests grouped into sessions separated by 30 idle minutes or more.
 
-    Requests of one half hour of the clock are never that far apart, so they
-    are summed up first.  Sessions are then found among a client's half hours,
-    of which there are no more than the span has, however busy the client.
+    Requests are summed up by half hour first.  Sessions are then found among a
+    client's half hours, of which there are no more than the span has, however
+    busy the client.
     """
     log = A.distinct_requests(_log(spark, tables_dir))
     page = F.when(F.col("url").rlike(A.ARTICLE_URL), F.struct(
@@ -85,13 +106,67 @@ def page_view_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     summed = materialize(log.groupBy("client_ip", A.half_hour_start(F.col("ts")).alias("half_hour"), page.alias("page"))
                          .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("requests")))
     halves = summed.groupBy("client_ip", "half_hour").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    in_order = Window.partitionBy("client_ip").orderBy("half_hour")
-    goes_on = F.col("first") < F.lag("last").over(in_order) + F.expr(SESSION_IDLE)
-    starts = halves.withColumn("start", F.when(~F.coalesce(goes_on, F.lit(False)), F.col("first"))).select(
-        F.col("client_ip").alias("_client"), F.col("half_hour").alias("_half_hour"),
-        F.last("start", ignorenulls=True).over(in_order).alias("session_start"))
-    same = F.col("client_ip").eqNullSafe(F.col("_client")) & F.col("half_hour").eqNullSafe(F.col("_half_hour"))
     views = F.when(F.col("page").isNotNull(), F.col("requests")).otherwise(0)
-    return summed.join(starts, same).groupBy("client_ip", "session_start").agg(
+    return summed.join(_session_starts(halves), _same_half_hour()).groupBy("client_ip", "session_start").agg(
         F.max("last").alias("session_end"), F.sum("requests").alias("requests"),
         F.sum(views).alias("page_views"), F.count_distinct("page").alias("pages"))
+
+
+def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often readers go from one page straight to another within a session.
+
+    Views are put in order within each client's half hour, and half hours within
+    the session by their first and last view, so no task orders all views of a
+    busy client.  Views of one page at one moment count as one: they add no step.
+    """
+    log = A.distinct_requests(_log(spark, tables_dir))
+    page = F.when(F.col("url").rlike(A.ARTICLE_URL), F.struct(
+        F.regexp_extract("url", A.ARTICLE_URL, 1).alias("projectcode"),
+        clean_title(F.regexp_extract("url", A.ARTICLE_URL, 2)).alias("pagename")))
+    seen = materialize(log.select("client_ip", "ts", A.half_hour_start(F.col("ts")).alias("half_hour"),
+                                  page.alias("page")).distinct())
+    view = F.when(F.col("page").isNotNull(), F.struct("ts", "page"))
+    halves = materialize(seen.groupBy("client_ip", "half_hour").agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"),
+        F.min(view)["page"].alias("first_page"), F.max(view)["page"].alias("last_page")))
+    in_half_hour = Window.partitionBy("client_ip", "half_hour").orderBy("ts", "page")
+    within = seen.where(F.col("page").isNotNull()).select(
+        "client_ip", F.lag("page").over(in_half_hour).alias("from"), F.col("page").alias("to"))
+    in_session = Window.partitionBy("client_ip", "session_start").orderBy("half_hour")
+    between = (halves.join(_session_starts(halves), _same_half_hour()).where(F.col("first_page").isNotNull())
+               .select("client_ip", F.lag("last_page").over(in_session).alias("from"), F.col("first_page").alias("to")))
+    per_client = within.union(between).where(F.col("from") != F.col("to")).groupBy("from", "to", "client_ip").count()
+    steps = materialize(per_client.groupBy("from", "to").agg(F.sum("count").alias("transitions"),
+                                                             F.count(F.lit(1)).alias("clients")))
+    leaving = steps.groupBy("from").agg(F.sum("transitions").alias("all"))
+    return steps.join(leaving, "from").select(
+        F.col("from.projectcode").alias("from_projectcode"), F.col("from.pagename").alias("from_pagename"),
+        F.col("to.projectcode").alias("to_projectcode"), F.col("to.pagename").alias("to_pagename"),
+        "transitions", "clients", (F.col("transitions") / F.col("all")).alias("share"))
+
+
+def compare_requests_with_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sampled requests beside snapshot views per project and hour, to find hours the collector got wrong.
+
+    Only projects found in both sources are compared.  ``expected_requests``
+    spreads a project's requests over its hours in proportion to the views.
+    A project has at most one row per hour of the span.
+    """
+    ts = F.col("ts")
+    parts = {"year": F.year(ts), "month": F.month(ts), "day": F.day(ts), "hour": F.hour(ts)}
+    stamp = [F.lpad(part.cast("string"), 4 if name == "year" else 2, "0").alias(name) for name, part in parts.items()]
+    articles = A.distinct_requests(_log(spark, tables_dir).where(F.col("url").rlike(A.ARTICLE_URL)))
+    requests = articles.select(F.regexp_extract("url", A.ARTICLE_URL, 1).alias("projectcode"), *stamp,
+                               F.lit(None).cast("bigint").alias("pageviews"), F.lit(1).cast("bigint").alias("requests"))
+    views = log_lines(spark, tables_dir, mode=None).select(
+        "projectcode", *HOUR.period_cols, "pageviews", F.lit(None).cast("bigint").alias("requests"))
+    hours = requests.union(views).groupBy("projectcode", *HOUR.period_cols).agg(
+        F.sum("pageviews").alias("pageviews"), F.sum("requests").alias("requests"))
+    project = Window.partitionBy("projectcode")
+    # A sum over a project is null if the source has no row of it.
+    totals = hours.withColumns({"_views": F.sum("pageviews").over(project), "_requests": F.sum("requests").over(project)})
+    pageviews = F.coalesce("pageviews", F.lit(0))
+    expected = F.try_divide(pageviews.cast("double") * F.col("_requests"), F.col("_views"))
+    return totals.where("_views is not null and _requests is not null").select(
+        "projectcode", *HOUR.period_cols, pageviews.alias("pageviews"),
+        F.coalesce("requests", F.lit(0)).alias("requests"), expected.alias("expected_requests"))

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the request-log jobs."""
 
+from trafficlens.plans.lines_sql import ACCEPTED_LINES_SQL, CLEAN_ASCII_SQL
+
 DEDUPE_ACCESS_LOG_SQL = "SELECT DISTINCT * FROM access_log"
 
 ACCESS_LOG_HOURLY_COUNTS_SQL = r"""
@@ -48,3 +50,48 @@ SELECT client_ip, min(ts) AS session_start, max(ts) AS session_end, count(*) AS
        count(page) AS page_views, count(DISTINCT page) AS pages
 FROM numbered GROUP BY client_ip, session
 """
+
+PAGE_TRANSITIONS_SQL = rf"""
+WITH gaps AS (
+    SELECT *, lag(ts) OVER (PARTITION BY client_ip ORDER BY ts) AS before FROM (SELECT DISTINCT * FROM access_log)
+),
+numbered AS (
+    SELECT *, sum(CASE WHEN ts < before + INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
+              OVER (PARTITION BY client_ip ORDER BY ts) AS session
+    FROM gaps
+),
+views AS (
+    SELECT client_ip, session, ts, regexp_extract(url, '^http://([^.]+)\.encyclo\.example/wiki/([^?]+)', 1) AS project,
+           regexp_extract(url, '^http://([^.]+)\.encyclo\.example/wiki/([^?]+)', 2) AS raw
+    FROM numbered WHERE regexp_matches(url, '^http://([^.]+)\.encyclo\.example/wiki/([^?]+)')
+),
+cleaned AS (SELECT *, {CLEAN_ASCII_SQL.format(col='raw')} AS title FROM views),
+steps AS (
+    SELECT client_ip, project, title, lag(project) OVER w AS from_project, lag(title) OVER w AS from_title
+    FROM cleaned WINDOW w AS (PARTITION BY client_ip, session ORDER BY ts, project, title)
+)
+SELECT from_project AS from_projectcode, from_title AS from_pagename, project AS to_projectcode, title AS to_pagename,
+       count(*) AS transitions, count(DISTINCT client_ip) AS clients,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_project, from_title) AS share
+FROM steps WHERE from_project IS NOT NULL AND (from_project, from_title) != (project, title)
+GROUP BY 1, 2, 3, 4
+"""
+
+COMPARE_REQUESTS_WITH_SNAPSHOTS_SQL = rf"""
+WITH r AS (
+    SELECT regexp_extract(url, '^http://([^.]+)\.encyclo\.example/wiki/([^?]+)', 1) AS projectcode,
+           strftime(ts, '%Y') AS year, strftime(ts, '%m') AS month, strftime(ts, '%d') AS day, strftime(ts, '%H') AS hour,
+           count(*) AS requests
+    FROM (SELECT DISTINCT * FROM access_log)
+    WHERE regexp_matches(url, '^http://([^.]+)\.encyclo\.example/wiki/([^?]+)') GROUP BY ALL
+),
+v AS (SELECT projectcode, year, month, day, hour, sum(pageviews) AS pageviews FROM ({ACCEPTED_LINES_SQL}) GROUP BY ALL),
+b AS (
+    SELECT projectcode, year, month, day, hour, CAST(coalesce(pageviews, 0) AS BIGINT) AS pageviews,
+           coalesce(requests, 0) AS requests
+    FROM r FULL JOIN v USING (projectcode, year, month, day, hour)
+    WHERE projectcode IN (SELECT projectcode FROM r) AND projectcode IN (SELECT projectcode FROM v)
+)
+SELECT *, CAST(pageviews AS DOUBLE) * sum(requests) OVER p / nullif(sum(pageviews) OVER p, 0) AS expected_requests
+FROM b WINDOW p AS (PARTITION BY projectcode)
+"""

@@ -122,6 +122,33 @@ def trending_pages_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trending.select(*PAGE, *DAY.period_cols, "pageviews", F.col("prev_pageviews").cast("bigint"))
 
 
+def page_view_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days on which a page drew at least 100 views and five times its usual number.
+
+    Usual is the median over all days for which files were delivered, with none
+    on days that lack the page.  All of it works on a page's own days, and
+    pages that never reach 100 views in a day go first.
+    """
+    dated = materialize(leaderboards.rollup_day(spark, tables_dir).select(
+        *PAGE, period_start(DAY).cast("date").alias("date"), "pageviews").where(F.col("date").isNotNull()))
+    delivered = dated.select("date").distinct().count()
+    pages = dated.groupBy(*PAGE).agg(F.collect_list(F.struct("date", "pageviews")).alias("days")).where(
+        F.exists("days", lambda d: d["pageviews"] >= TREND_MIN_VIEWS))
+    views = F.array_sort(F.concat(F.col("days.pageviews"),
+                                  F.array_repeat(F.lit(0).cast("bigint"), F.lit(delivered) - F.size("days"))))
+    middle = (F.get("_views", (delivered - 1) // 2) + F.get("_views", delivered // 2)) / 2
+    usual = pages.withColumn("_views", views).select(*PAGE, "days", middle.alias("usual_views"))
+    days = usual.select(*PAGE, "usual_views", F.inline("days")).where(
+        (F.col("pageviews") >= TREND_MIN_VIEWS) & (F.col("pageviews") >= TREND_FACTOR * F.col("usual_views")))
+    # Consecutive days are equally far from their number in order.
+    run = F.date_sub("date", F.row_number().over(Window.partitionBy(*PAGE).orderBy("date")))
+    surges = days.withColumn("_run", run).groupBy(*PAGE, "usual_views", "_run").agg(
+        F.min("date").alias("first_day"), F.max("date").alias("last_day"), F.count(F.lit(1)).alias("days"),
+        F.sum("pageviews").alias("pageviews"), F.min(F.struct(-F.col("pageviews"), "date"))["date"].alias("peak_day"),
+        F.max("pageviews").alias("peak_views"))
+    return surges.select(*PAGE, "first_day", "last_day", "days", "pageviews", "peak_day", "peak_views", "usual_views")
+
+
 def _month_index(year: str = "year", month: str = "month"):
     return F.col(year).cast("int") * 12 + F.col(month).cast("int")
 

@@ -63,6 +63,23 @@ WHERE t.dt - 1 IN (SELECT dt FROM d)
   AND t.pageviews >= 100 AND t.pageviews >= 5 * coalesce(p.pageviews, 0)
 """
 
+PAGE_VIEW_SURGES_SQL = f"""
+WITH d AS (SELECT *, try_cast(year || '-' || month || '-' || day AS DATE) AS date FROM ({ROLLUP_DAY_SQL})),
+filled AS (
+    SELECT p.pagename, p.projectcode, t.date, coalesce(d.pageviews, 0) AS views
+    FROM (SELECT DISTINCT pagename, projectcode FROM d WHERE pageviews >= 100) p
+    CROSS JOIN (SELECT DISTINCT date FROM d WHERE date IS NOT NULL) t
+    LEFT JOIN d ON d.pagename = p.pagename AND d.projectcode = p.projectcode AND d.date = t.date
+),
+u AS (SELECT *, CAST(median(views) OVER (PARTITION BY pagename, projectcode) AS DOUBLE) AS usual FROM filled),
+s AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY pagename, projectcode ORDER BY date) AS INTEGER) AS run
+      FROM u WHERE views >= 100 AND views >= 5 * usual)
+SELECT pagename, projectcode, min(date) AS first_day, max(date) AS last_day, count(*) AS days,
+       CAST(sum(views) AS BIGINT) AS pageviews, arg_max(date, (views, -epoch(date))) AS peak_day,
+       max(views) AS peak_views, any_value(usual) AS usual_views
+FROM s GROUP BY pagename, projectcode, run
+"""
+
 _MONTH_INDEX = "(CAST(year AS INT) * 12 + CAST(month AS INT))"
 
 RANK_CHANGES_MONTH_SQL = f"""

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trafficlens.functions.periods import DAY, MONTH, PERIOD_COLUMNS, STAMP_PATTERN
+from trafficlens.functions.periods import DAY, HOUR, MONTH, PERIOD_COLUMNS, STAMP_PATTERN, period_start, with_periods
 from trafficlens.operators.materialize import materialize
-from trafficlens.operators.ranking import top_ranks
-from trafficlens.operators.rollups import rollup
+from trafficlens.operators.ranking import dense_rank_within, top_ranks
+from trafficlens.operators.rollups import PAGE, rollup
+from trafficlens.plans.common import log_lines
 from trafficlens.session import scratch_path
 from trafficlens.sources.csv import write_leaderboard
 from trafficlens.sources.lines import accepted_lines, classify_lines, distinct_lines, scan_logs
@@ -33,7 +34,7 @@ LINES_TABLE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
     T.StructField("file_modified", T.TimestampNTZType()), T.StructField("projectcode", T.StringType()),
     T.StructField("pagename", T.StringType()), T.StructField("pageviews", T.LongType()),
-    T.StructField("bytes", T.LongType()), *_PERIODS])
+    T.StructField("bytes", T.LongType()), *_PERIODS, T.StructField("load", T.IntegerType())])
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
     T.StructField("value", T.StringType()), T.StructField("reason", T.StringType()), *_PERIODS[:3]])
@@ -41,7 +42,15 @@ DAILY_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("pagename", T.StringType()), T.StructField("projectcode", T.StringType()),
     *_PERIODS[:3], T.StructField("bytes", T.LongType()), T.StructField("pageviews", T.LongType())])
 
-LINE_COLUMNS = [f.name for f in LINES_TABLE_SCHEMA.fields]
+BOARD_SCHEMA = T.StructType([
+    T.StructField("pagename", T.StringType()), T.StructField("projectcode", T.StringType()), *_PERIODS[:3],
+    T.StructField("pageviews", T.LongType()), T.StructField("day_rank", T.IntegerType())])
+ARCHIVE_SCHEMA = T.StructType([
+    T.StructField("projectcode", T.StringType()), T.StructField("pagename", T.StringType()), *_PERIODS[:3],
+    T.StructField("pageviews", T.LongType()), T.StructField("bytes", T.LongType()),
+    T.StructField("hourly_views", T.StringType())])
+
+LINE_COLUMNS = [f.name for f in LINES_TABLE_SCHEMA.fields if f.name != "load"]
 DAILY_COLUMNS = ["pagename", "projectcode", *DAY.period_cols, "bytes", "pageviews"]
 DAY_PARTITIONS = list(DAY.period_cols)
 
@@ -81,26 +90,30 @@ def replace_files(rows: DataFrame, files: DataFrame, path: str, schema: T.Struct
     overwrite_partitions(materialize(kept), path, DAY_PARTITIONS)
 
 
-def ingest_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
+def ingest_lines(lines: DataFrame, table_path: str, quarantine_path: str, files: DataFrame | None = None,
+                 load: int | None = None) -> None:
     """Store well-formed, stamped lines (titles raw) and quarantine the rest.
 
     ``lines`` has ``file_name, file_modified, line_no, value``; each
     ``(file_name, line_no)`` is stored once.  The classified lines are stored
     once and split, so accepted and quarantined lines never overlap and
-    together are every distinct line.
+    together are every distinct line.  ``files`` names (``file_name``) the files
+    that the load brings, if some of them may have no lines left; ``load`` is
+    kept with the lines.
     """
     unique = distinct_lines(lines.select("file_name", "file_modified", "line_no", "value"))
-    classified = materialize(classify_lines(unique))
-    files = classified.select("file_name", *DAY_PARTITIONS).distinct()
+    classified = materialize(classify_lines(unique).withColumn("load", F.lit(load).cast("int")))
+    brought = (classified if files is None else files).select("file_name").distinct()
+    files = materialize(with_periods(brought).select("file_name", *DAY_PARTITIONS))
     accepted = F.col("reason").isNull()
     replace_files(classified.where(accepted), files, table_path, LINES_TABLE_SCHEMA)
     # Rejected lines stand by the day their file stamps; unstamped files share the null partition.
     replace_files(classified.where(~accepted), files, quarantine_path, QUARANTINE_SCHEMA)
 
 
-def read_lines_table(spark: SparkSession, table_path: str) -> DataFrame:
+def read_lines_table(spark: SparkSession, table_path: str, columns: list[str] = LINE_COLUMNS) -> DataFrame:
     stored = spark.read.schema(LINES_TABLE_SCHEMA).parquet(table_path)
-    return stored.where(F.col("file_name").isNotNull()).select(*LINE_COLUMNS)
+    return stored.where(F.col("file_name").isNotNull()).select(*columns)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
@@ -142,6 +155,71 @@ def merge_late_files(spark: SparkSession, tables_dir: str, cutoff: str = LATE_CU
     return read_daily_rollup(spark, path)
 
 
+def archive_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Fold accepted lines into one stored row per page and day that keeps the hourly counts.
+
+    ``hourly_views`` lists them as ``03:12,17:4``.  The archive goes to a new
+    folder, compressed and partitioned by day.  It is read back, and views that
+    differ from those of the lines are an error.
+    """
+    page = ["projectcode", "pagename"]
+    hourly = lines.groupBy(*page, *HOUR.period_cols).agg(F.sum("pageviews").alias("pageviews"),
+                                                         F.max("bytes").alias("bytes"))
+    listed = F.array_sort(F.collect_list(F.concat_ws(":", "hour", F.col("pageviews").cast("string"))))
+    daily = hourly.groupBy(*page, *DAY_PARTITIONS).agg(F.sum("pageviews").alias("pageviews"), F.max("bytes").alias("bytes"),
+                                                       F.array_join(listed, ",").alias("hourly_views"))
+    (daily.hint("rebalance", *DAY_PARTITIONS).write.partitionBy(*DAY_PARTITIONS)
+     .option("compression", "zstd").parquet(path))
+    archive = lines.sparkSession.read.schema(ARCHIVE_SCHEMA).parquet(path).select(*ARCHIVE_SCHEMA.names)
+    stored, expected = (df.agg(F.sum("pageviews")).first()[0] for df in (archive, lines))
+    if stored != expected:
+        raise ValueError(f"the archive at {path} holds {stored} views, its lines {expected}")
+    return archive
+
+
+def archive_hourly_files(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Archive all snapshot files by day, titles as written."""
+    return archive_lines(log_lines(spark, tables_dir, mode=None), out or scratch_path(spark, "daily-archive"))
+
+
+def day_boards(daily: DataFrame, measure: str, rank_col: str) -> DataFrame:
+    """The daily leaderboards by ``measure``, among the rows that have it."""
+    rows = daily.where(F.col(measure).isNotNull()).select(*PAGE, *DAY_PARTITIONS, measure)
+    return dense_rank_within(rows, DAY_PARTITIONS, rank_col, LEADERBOARD_DEPTH, measure)
+
+
+def leaderboard_corrections_day(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """What late files changed on the published daily leaderboards, which are then brought up to date.
+
+    A day's leaderboard is published from the files that landed before 02:00 on
+    the next day and stored by day under ``out``.  Days with changes are
+    replaced there by their final leaderboard; the others are not touched.
+    """
+    path = out or scratch_path(spark, "day-boards")
+    lines = log_lines(spark, tables_dir, keep=("file_modified",)).withColumn("_day", period_start(DAY))
+    in_time = F.col("file_modified") < F.col("_day") + F.expr("INTERVAL 26 HOURS")
+    daily = materialize(lines.where(F.col("_day").isNotNull()).groupBy(*PAGE, *DAY_PARTITIONS).agg(
+        F.sum("pageviews").alias("final_views"), F.sum(F.when(in_time, F.col("pageviews"))).alias("published_views")))
+    overwrite_partitions(day_boards(daily, "published_views", "published_rank")
+                         .withColumnsRenamed({"published_views": "pageviews", "published_rank": "day_rank"}),
+                         path, DAY_PARTITIONS)
+
+    published = spark.read.schema(BOARD_SCHEMA).parquet(path).withColumnsRenamed(
+        {"pageviews": "published_views", "day_rank": "published_rank"})
+    final = materialize(day_boards(daily, "final_views", "final_rank"))
+    change = (F.when(F.col("published_rank").isNull(), "added").when(F.col("final_rank").isNull(), "removed")
+              .when((F.col("published_views") != F.col("final_views")) | (F.col("published_rank") != F.col("final_rank")),
+                    "changed"))
+    changes = materialize(published.join(final, [*PAGE, *DAY_PARTITIONS], "full").withColumn("change", change)
+                          .where(F.col("change").isNotNull())
+                          .select(*PAGE, *DAY_PARTITIONS, "change", "published_views", "published_rank",
+                                  "final_views", "final_rank"))
+    corrected = final.join(changes.select(*DAY_PARTITIONS).distinct(), DAY_PARTITIONS, "left_semi")
+    overwrite_partitions(corrected.withColumnsRenamed({"final_views": "pageviews", "final_rank": "day_rank"}),
+                         path, DAY_PARTITIONS)
+    return changes
+
+
 def month_glob(folder: str, month: str) -> str:
     """A glob of the snapshot files in ``folder`` whose names stamp ``month`` (``YYYY-MM``)."""
     year, mm = month.split("-")
