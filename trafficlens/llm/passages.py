@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from trafficlens.llm.batches import pack, pieces, unpack
 from trafficlens.llm.hashing import mix, word_hashes
 from trafficlens.llm.storage import mapped_array, new_file
-from trafficlens.operators.materialize import materialize
 from trafficlens.session import scratch_path
 from trafficlens.tables import table_path
 
@@ -141,9 +140,9 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
               .mapInArrow(partial(add_up, folder=folder, bits=bits), "part int").count())
     if not stored:
         return texts.select("doc_id", F.array(F.lit(0)).alias("starts")).filter("false")
-    likely = materialize(texts.mapInArrow(partial(likely_repeated, length=length, bits=bits, folder=folder),
-                                          texts.select(F.lit(0).cast("long").alias("window"), "doc_id",
-                                                       F.lit(0).alias("start")).schema))
+    # Finding these windows again for the join takes less than storing them would.
+    likely = texts.mapInArrow(partial(likely_repeated, length=length, bits=bits, folder=folder),
+                              texts.select(F.lit(0).cast("long").alias("window"), "doc_id", F.lit(0).alias("start")).schema)
     repeated = likely.groupBy("window").agg(F.count("*").alias("times")).filter("times > 1").select("window")
     return likely.join(repeated, "window").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
