@@ -41,9 +41,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without passages of 35 words or more that occur more than once."""
+    """All documents, without passages of 35 words or more that occur more than once.  Other text stays as it is."""
     text = F.col("cut.kept_text")
-    changed = {"text": text} | ({"n_chars": F.char_length(text).cast("long")} if "n_chars" in docs.columns else {})
+    n_chars = F.when(F.col("cut.n_removed") > 0, F.char_length(text).cast("long")).otherwise(F.col("n_chars"))
+    changed = {"text": text} | ({"n_chars": n_chars} if "n_chars" in docs.columns else {})
     return cut_repeats(docs).withColumns(changed).select(docs.columns)
 
 

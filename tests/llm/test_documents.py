@@ -10,9 +10,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from trafficlens.llm import language_model, mixing, packing, quality_model, quality_rules, set_hash, warc
 from trafficlens.llm.near_copies import near_copies, near_pairs
-from trafficlens.llm.passages import cut_repeats
+from trafficlens.llm.passages import cut_repeats, document_passages
 
 WORDS = "the a of and river stone light carries winter under Bridge früh año 123 $$$ | end.".split()
 
@@ -107,10 +108,24 @@ def test_repeated_passages_go_and_nothing_else(docs, empty):
     for row in rows:
         own = texts[row.doc_id]
         gone = {i + k for i in range(len(own) - 34) if windows[tuple(own[i:i + 35])] > 1 for k in range(35)}
-        assert row.cut.kept_text == " ".join(w for i, w in enumerate(own) if i not in gone)
+        assert words(row.cut.kept_text) == [w for i, w in enumerate(own) if i not in gone]
+        assert row.cut.n_removed == len(gone) and (gone or row.cut.kept_text == row.text)
     assert not cut_repeats(empty).collect()
 
 
+def test_cutting_passages_leaves_line_breaks_alone(spark, tmp_path):
+    passage = "\n".join(f"line {i}" for i in range(20))
+    texts = ["A clean text.\n\n  Its second\tparagraph.\n", f"Before:\n\n{passage}\n\nafter,\nand on.", f"{passage} End.", None]
+    docs = spark.createDataFrame([(i, text, len(text or "")) for i, text in enumerate(texts)],
+                                 "doc_id long, text string, n_chars long")
+    kept = [texts[0], "Before:\n\n\n\nafter,\nand on.", " End.", None]
+    rows = corpus_pipeline.cut_repeated_passages(spark, docs, "").orderBy("doc_id").collect()
+    assert [tuple(row) for row in rows] == [(i, text, len(text or "")) for i, text in enumerate(kept)]
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    digests = {row.doc_id: row.kept_sha256 for row in document_passages(spark, str(tmp_path)).collect()}
+    assert digests == {i: hashlib.sha256(" ".join(words(text)).encode()).hexdigest() for i, text in enumerate(kept)}
+
+
 def test_language_model_is_a_distribution_and_prefers_known_order(spark, docs, empty):
     model = language_model.train(docs)
     rows = language_model.score_texts(docs, model).collect()

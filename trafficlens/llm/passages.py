@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from trafficlens.llm.batches import pack, pieces, unpack
 from trafficlens.llm.hashing import mix, word_hashes
 from trafficlens.llm.storage import mapped_array, new_file
+from trafficlens.llm.text import words_of
 from trafficlens.session import scratch_path
 from trafficlens.tables import table_path
 
@@ -147,34 +148,54 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     return likely.join(repeated, "window").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
 
+def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a text begins and ends."""
+    data = np.frombuffer(text, np.uint8)
+    is_word = (data != 32) & ((data < 9) | (data > 13))
+    edges = np.flatnonzero(np.diff(is_word, prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
+def without_words(text: bytes, gone: np.ndarray) -> bytes:
+    """A text without the marked words and what stands between them; all else stays as it is."""
+    begins, ends = word_spans(text)
+    edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))
+    cuts = zip([0, *ends[edges[1::2] - 1]], [*begins[edges[::2]], len(text)], strict=True)
+    return b"".join(text[low:high] for low, high in cuts)
+
+
 def without_windows(text: Column, starts: Column, length: int) -> Column:
     """A text without the windows that begin at ``starts``: n_words, n_removed, kept_text."""
     @F.arrow_udf("n_words long, n_removed long, kept_text string")
     def cut(texts: pa.Array, all_starts: pa.Array) -> pa.Array:
         sizes, removed, kept = [], [], []
         for text, starts in zip(texts, all_starts, strict=True):
-            words = text.as_py().encode().split()
-            sizes.append(len(words))
+            text = text.as_py()
+            data = (text or "").encode()
+            sizes.append(len(data.split()))
+            removed.append(0)
             if len(starts.values):
-                edges = np.zeros(len(words) + 1, np.int64)
+                edges = np.zeros(sizes[-1] + 1, np.int64)
                 at = np.unique(starts.values.to_numpy())
                 edges[at] += 1
                 edges[at + length] -= 1
-                words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
-            removed.append(sizes[-1] - len(words))
-            kept.append(b" ".join(words).decode())
+                gone = np.cumsum(edges[:-1]) > 0
+                removed[-1] = int(gone.sum())
+                text = without_words(data, gone).decode()
+            kept.append(text)
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
             ["n_words", "n_removed", "kept_text"])
 
     # Spark may compute a deterministic function once per use of its result.
-    return cut.asNondeterministic()(F.coalesce(text, F.lit("")), F.coalesce(starts, F.array().cast("array<int>")))
+    return cut.asNondeterministic()(text, F.coalesce(starts, F.array().cast("array<int>")))
 
 
 def cut_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     """``docs`` with column ``cut``: n_words, n_removed and kept_text, the text without its repeated passages.
 
-    Kept words are joined by single spaces.  Exact copies of a text of at least
+    A passage goes from its first word to its last; the white space around it
+    and all other text stay as they are.  Exact copies of a text of at least
     ``length`` words lose all of them, as each copy repeats the others.  Null,
     blank and shorter texts keep what they have.  ``doc_id`` names a document:
     rows that share one should be equal, and all of them stay.
@@ -186,7 +207,11 @@ def cut_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Remove passages of 35 words or more that repeat anywhere among all documents."""
+    """Remove passages of 35 words or more that repeat anywhere among all documents.
+
+    ``kept_sha256`` is the digest of the kept words joined by single spaces, so
+    it does not depend on white space.
+    """
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
     return cut_repeats(docs).select("doc_id", "cut.n_words", "cut.n_removed",
-                                    F.sha2("cut.kept_text", 256).alias("kept_sha256"))
+                                    F.sha2(F.array_join(words_of(F.col("cut.kept_text")), " "), 256).alias("kept_sha256"))
