@@ -7,11 +7,14 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from trafficlens.llm import language_model, mixing, packing, quality_model, quality_rules, set_hash, warc
+from trafficlens.llm.batches import pack
 from trafficlens.llm.near_copies import near_copies, near_pairs
 from trafficlens.llm.passages import cut_repeats, document_passages
 
@@ -143,6 +146,20 @@ def test_language_model_is_a_distribution_and_prefers_known_order(spark, docs, e
     assert language_model.score_texts(docs, language_model.train(empty)).count() == 80
 
 
+def test_language_model_counts_past_32_bits(tmp_path):
+    # Made-up counts, as two tasks would hand them on for one token and one pair of a very large corpus.
+    key, count = np.array([7], np.uint64), np.array([3_000_000_000], np.uint32)
+    counted = [pa.RecordBatch.from_pydict({"cell": pa.array([cell], pa.int32()), "keys": [pack(key)],
+                                           "counts": [count.tobytes()]}) for cell in (-1, 0, -1, 0)]
+    rows = [row for batch in language_model.add_counts(counted, str(tmp_path)) for row in batch.to_pylist()]
+    assert [row["a"] for row in rows if row["kind"] == 0] == [6_000_000_000]
+    known = pa.RecordBatch.from_pydict({"keys": [7], "counts": [6_000_000_000], "left_over": [0.5], "follows": [0.5]})
+    assert len(list(language_model.store_tokens([known], str(tmp_path), 0))) == 1
+    lookup = language_model.Lookup(language_model.Model(str(tmp_path), 0, 6_000_000_000, 1, 0.1, (0.5, 1.0, 1.5)))
+    assert lookup.find(key, "pairs", language_model.PAIR_ARRAYS)[0].tolist() == [6_000_000_000]
+    assert lookup.find(key, "tokens", language_model.TOKEN_ARRAYS)[1].tolist() == [6_000_000_000]
+
+
 def test_archive_round_trip_with_revisits_and_rolled_files(spark, tmp_path):
     page = "<p>" + "é" * 200
     pages = [(5, "http://a.example/1", page), (2, None, page), (9, "http://a b", page), (3, "u", None), (4, "u", ""),

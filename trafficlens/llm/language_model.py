@@ -87,6 +87,8 @@ def count_grams(batches: Iterable[pa.RecordBatch], bits: int) -> Iterator[pa.Rec
 def add_counts(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """Add up the counts of all tasks, store those of pairs, and return what the model needs to know per word.
 
+    A task's own counts fit into 32 bits; the totals have 64.
+
     Rows by ``kind``: 0, a token and its count; 1, half a key and how many
     different words follow it once, twice and more often; 2, half a key and how
     many different words it follows; 3, how many pairs occur ``key`` times.
@@ -97,7 +99,7 @@ def add_counts(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.Re
             cells.setdefault(row["cell"], []).append(row)
     for cell, rows in cells.items():
         keys, counts = total_by_key(np.concatenate([unpack(row["keys"], "u8") for row in rows]),
-                                    np.concatenate([np.frombuffer(row["counts"], np.uint32) for row in rows]))
+                                    np.concatenate([np.frombuffer(row["counts"], np.uint32) for row in rows], dtype=np.int64))
         rows.clear()
         if cell < 0:
             yield _rows(0, keys, counts)
@@ -133,8 +135,9 @@ def discounts(times: dict[int, int]) -> tuple[float, float, float]:
     return tuple(d if 0 < d < k else k / 2 for k, d in enumerate(found, 1))
 
 
-#: What is stored for each known token.
-TOKEN_ARRAYS = {"keys": "u8", "counts": "u4", "left_over": "f4", "follows": "f4"}
+#: What is stored for each known token, and besides its key for each pair.
+TOKEN_ARRAYS = {"keys": "u8", "counts": "i8", "left_over": "f4", "follows": "f4"}
+PAIR_ARRAYS = {"counts": "i8"}
 
 
 @dataclass(frozen=True)
@@ -265,7 +268,7 @@ def score_batches(batches: Iterable[pa.RecordBatch], model: Model) -> Iterator[p
         last[bounds[:-1]] = size                          # the values of BEGIN stand behind those of the tokens
         counts_before = np.maximum(counts[last], 1).astype(float)
         unseen_before = counts[last] == 0
-        pairs, = lookup.find((before >> HALF << HALF) | (tokens >> HALF), "pairs", {"counts": "u4"})
+        pairs, = lookup.find((before >> HALF << HALF) | (tokens >> HALF), "pairs", PAIR_ARRAYS)
         seen = np.maximum(pairs - off[np.minimum(pairs, 3)], 0) / counts_before
         rest = np.where(unseen_before, 1.0, left_over[last])
         follower = np.where(counts[:size] > 0, follows[:size], model.new_word)
