@@ -15,6 +15,9 @@ import pyarrow as pa
 
 #: Bytes of text whose working arrays are in memory at a time.
 SLICE_BYTES = 1 << 20
+#: For each byte, whether it is part of a word: all but white space, or only ASCII letters, digits and other scripts.
+PRINTED = ~np.isin(np.arange(256), [32, *range(9, 14)])
+ALPHANUMERIC = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -49,13 +52,13 @@ def _slices(data: np.ndarray, spaces: np.ndarray) -> Iterator[tuple[int, int]]:
         begin = end
 
 
-def word_hashes(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, lower: bool = False, letters: np.ndarray = PRINTED) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words of a batch, and where each text's words begin in them (and the end).
 
-    ``lower`` lower-cases A to Z first.
+    ``lower`` lower-cases A to Z first.  A word is a run of ``letters``.
     """
     data, offsets = text_bytes(column)
-    is_space = (data == 32) | ((data >= 9) & (data <= 13))
+    is_space = ~letters[data]
     starts = ~is_space
     starts[1:] &= is_space[:-1]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
