@@ -53,9 +53,17 @@ def test_month_glob_selects_only_that_month(spark):
     assert sorted(r[0] for r in files.collect()) == ["pagecounts-20100101-000000.gz", "pagecounts-20100131-230001"]
 
 
-def test_stored_hourly_rollup_keeps_its_page_partitioning(spark, sf0001):
+def test_stored_rollups_cost_one_shuffle_per_coarser_grain(spark, sf0001):
+    before = dict(spark.conf.getAll)
     parts = rollups(log_lines(spark, sf0001), store=True)
-    assert "Exchange" not in plan_of(parts["year"])
+    assert dict(spark.conf.getAll) == before
+    assert "Exchange" not in plan_of(parts["hour"]) + plan_of(parts["day"])
+    assert [plan_of(parts[grain]).count("Exchange hashpartitioning") for grain in ("month", "year")] == [1, 1]
+
+
+def test_each_title_is_stemmed_once(spark, sf0001):
+    from trafficlens.plans.text import tf_idf
+    assert "Python" not in plan_of(tf_idf(spark, sf0001))    # the stored terms are read, not derived again
 
 
 def test_windows_see_view_counts_not_page_rows(spark, sf0001):

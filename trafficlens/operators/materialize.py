@@ -3,13 +3,10 @@
 Spark re-runs a DataFrame's whole lineage for every branch that reads it
 unless the branches happen to share an identical shuffle.  Rollups feed
 several consumers (rank values, floors, rows, coarser grains), so jobs store
-them once in the session's shared checkpoint folder (``spark.checkpoint.dir``),
-where they survive lost executors and cut the lineage:
-
-* by default as a Parquet table: compressed and columnar, so a branch that
-  needs two columns reads two columns, and the planner sees true sizes;
-* with ``keep_partitioning``, as a reliable ``checkpoint()``, which remembers
-  the hash partitioning so later aggregations on the same keys need no shuffle.
+them once as Parquet in the session's shared checkpoint folder
+(``spark.checkpoint.dir``), where they survive lost executors and cut the
+lineage.  A branch that needs two columns reads two columns, and the planner
+sees true sizes.
 
 On a cluster without a checkpoint folder the table is persisted in memory and
 on disk instead (recomputed from lineage if an executor holding it is lost).
@@ -23,40 +20,18 @@ from pyspark.sql import DataFrame
 from trafficlens.session import checkpoint_root, is_local, scratch_path
 
 
-ADAPTIVE = "spark.sql.adaptive.enabled"
-
-
-def _checkpoint_keeping_partitioning(df: DataFrame) -> DataFrame:
-    """A reliable checkpoint that remembers ``df``'s hash partitioning.
-
-    Under adaptive execution the root of a physical plan does not report its
-    partitioning, so the checkpoint would forget it; this one job is planned
-    without it.  Skew is unaffected: the aggregations feeding it have map-side
-    partial steps, and later queries plan adaptively again.
-    """
-    conf = df.sparkSession.conf
-    previous = conf.get(ADAPTIVE)
-    conf.set(ADAPTIVE, "false")
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        conf.set(ADAPTIVE, previous)
-
-
 def has_shared_checkpoint_dir(df: DataFrame) -> bool:
     spark = df.sparkSession
     return bool(spark.sparkContext.getCheckpointDir()
                 or spark.conf.get("spark.checkpoint.dir", None))
 
 
-def materialize(df: DataFrame, keep_partitioning: bool = False) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several consumers; see the module docstring."""
     spark = df.sparkSession
     if not has_shared_checkpoint_dir(df) and not is_local(spark):
         return df.persist(StorageLevel.MEMORY_AND_DISK)
     checkpoint_root(spark)
-    if keep_partitioning:
-        return _checkpoint_keeping_partitioning(df)
     path = scratch_path(spark, "stored")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -34,25 +34,23 @@ def rollup(df: DataFrame, g: Grain | str) -> DataFrame:
 def rollups(lines: DataFrame, store: bool = False) -> dict[str, DataFrame]:
     """All four rollups, sharing the work between grains.
 
-    The hourly rollup is hash-partitioned by page once.  Every coarser grain
-    groups by the page plus a prefix of the hour's period columns, so that
-    partitioning already satisfies it and day, month and year are computed in
-    place without another shuffle.  A page key holds at most one row per hour
-    of the span, so this partitioning cannot be skewed by data volume.
-
-    With ``store`` the partitioned hourly rollup is computed once and shared
-    (coarser grains prune the ``hour`` column, which otherwise gives each
-    grain its own copy of the upstream plan).  The stored copy is a reliable
-    checkpoint that still knows it is hash-partitioned by page, so the coarser
-    grains computed from it add no shuffle either.
+    Without ``store`` the hourly rollup is hash-partitioned by page once, and
+    day, month and year are computed from it in place without another shuffle.
+    A page key holds at most one row per hour of the span, so this partitioning
+    cannot be skewed by data volume.
+
+    With ``store`` the hourly and daily rollups are each computed once and
+    shared by all that read them.  Month and year come from the daily one, with
+    one small shuffle each after a partial aggregate.
     """
-    hourly = rollup(lines, HOUR).repartition(*PAGE)
     if store:
-        hourly = materialize(hourly, keep_partitioning=True)
+        hourly = materialize(rollup(lines, HOUR))
+        daily = materialize(rollup(hourly, DAY))
+        return {HOUR.name: hourly, DAY.name: daily, MONTH.name: rollup(daily, MONTH), YEAR.name: rollup(daily, YEAR)}
+    hourly = rollup(lines, HOUR).repartition(*PAGE)
     daily = rollup(hourly, DAY)
     monthly = rollup(daily, MONTH)
-    yearly = rollup(monthly, YEAR)
-    return {HOUR.name: hourly, DAY.name: daily, MONTH.name: monthly, YEAR.name: yearly}
+    return {HOUR.name: hourly, DAY.name: daily, MONTH.name: monthly, YEAR.name: rollup(monthly, YEAR)}
 
 
 def tag_grain(df: DataFrame, g: Grain | str, extra: tuple = ()) -> DataFrame:

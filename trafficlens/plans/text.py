@@ -43,41 +43,46 @@ def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.remove_stop_words(stems, "rawTokens", "tokens", stop_words(spark, tables_dir))
 
 
-def hourly_terms(hourly: DataFrame, stop: list[str]) -> DataFrame:
-    """``tf`` of every bucket used by each row of the hourly rollup.
+def title_terms(docs: DataFrame, stop: list[str], title_col: str = "pagename") -> DataFrame:
+    """Each distinct title with its number of ``docs`` and its ``terms`` (hashed bucket and count), stored.
 
-    Terms depend on the title alone, so they are derived once per distinct
-    title and joined back.  Blank titles have none and stay out of the join.
+    Terms depend on the title alone, so every title is stemmed once, however
+    many rows and readers it has.
     """
-    hourly = hourly.select(*DOC_KEYS).where(F.col("pagename") != "")
-    titles = X.with_tokens(hourly.select("pagename").distinct(), "pagename", stop)
-    terms = X.with_term_frequency(titles, "tokens", "_tf").select("pagename", X.vector_entries("_tf").alias("_terms"))
-    rows = hourly.join(terms.where(F.size("_terms") > 0), on="pagename")
-    return rows.select(*DOC_KEYS, F.explode("_terms").alias("_e")).select(
+    titles = X.with_tokens(docs.groupBy(title_col).agg(F.count(F.lit(1)).alias("docs")), title_col, stop)
+    terms = X.with_term_frequency(titles, "tokens", "_tf").select(title_col, "docs", X.vector_entries("_tf").alias("terms"))
+    return materialize(terms)
+
+
+def hourly_terms(hourly: DataFrame, titles: DataFrame) -> DataFrame:
+    """``tf`` of every bucket used by each row of the hourly rollup, from the ``terms`` of its titles."""
+    rows = hourly.select(*DOC_KEYS).join(titles.where(F.size("terms") > 0).select("pagename", "terms"), on="pagename")
+    return rows.select(*DOC_KEYS, F.explode("terms").alias("_e")).select(
         *DOC_KEYS, "_e.bucket", F.col("_e.value").cast("bigint").alias("tf"))
 
 
 def term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashed term counts per hourly page row and bucket (100,000 buckets)."""
     hourly = materialize(leaderboards.rollup_hour(spark, tables_dir))
-    return hourly_terms(hourly, stop_words(spark, tables_dir))
+    return hourly_terms(hourly, title_terms(hourly, stop_words(spark, tables_dir)))
 
 
-def idf_table(docs: DataFrame, stop: list[str], title_col: str = "pagename") -> DataFrame:
+def idf_of_titles(titles: DataFrame) -> DataFrame:
     """Document frequency and IDF per bucket, fitted over every document.
 
-    Documents sharing a title share their tokens, so tokens are derived once
-    per distinct title and each title's buckets count as many documents as
-    the title has rows.  ``N`` is the number of documents.
+    Each title's buckets count as many documents as the title has rows.
+    ``N`` is the number of documents, those without terms included.
     """
-    titles = docs.groupBy(title_col).agg(F.count(F.lit(1)).alias("docs"))
-    titles = materialize(X.with_tokens(titles, title_col, stop))
     n_docs = titles.agg(F.sum("docs")).first()[0] or 0
-    per_title = X.term_rows(titles, [title_col, "docs"])
-    counts = per_title.groupBy("bucket").agg(F.sum("docs").alias("df"))
+    counts = titles.select("docs", F.explode("terms.bucket").alias("bucket")).groupBy("bucket").agg(F.sum("docs").alias("df"))
     return counts.select("bucket", "df", F.log((F.lit(n_docs) + 1) / (F.col("df") + 1)).alias("idf"))
 
 
+def idf_table(docs: DataFrame, stop: list[str], title_col: str = "pagename") -> DataFrame:
+    """Document frequency and IDF per bucket over ``docs``, whose terms are those of their titles."""
+    return idf_of_titles(title_terms(docs, stop, title_col))
+
+
 def inverse_doc_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """IDF per bucket fitted on all hourly page rows, before any leaderboard cut."""
     hourly = materialize(leaderboards.rollup_hour(spark, tables_dir))
@@ -90,23 +95,26 @@ def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     The IDF side has at most one row per bucket (100,000), a bound fixed by
     the hashing width, so it is broadcast.
     """
-    stop = stop_words(spark, tables_dir)
     hourly = materialize(leaderboards.rollup_hour(spark, tables_dir))
-    idf = materialize(idf_table(hourly, stop))
-    weighted = hourly_terms(hourly, stop).join(F.broadcast(idf.select("bucket", "idf")), on="bucket", how="inner")
+    titles = title_terms(hourly, stop_words(spark, tables_dir))
+    idf = materialize(idf_of_titles(titles))
+    weighted = hourly_terms(hourly, titles).join(F.broadcast(idf.select("bucket", "idf")), on="bucket", how="inner")
     return weighted.select(*DOC_KEYS, "bucket", "tf", "idf", (F.col("tf") * F.col("idf")).alias("weight"))
 
 
 def top_terms_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 most-viewed title tokens of each month (dense ranks, ties kept).
 
-    A row's views count once for every distinct token of its title.
+    A row's views count once for every distinct token of its title.  A title's
+    months are put in one row first, so that it is stemmed once.
     """
-    monthly = leaderboards.rollup_month(spark, tables_dir)
-    docs = X.with_tokens(monthly, "pagename", stop_words(spark, tables_dir))
-    per_token = docs.select("year", "month", "pageviews",
-                            F.explode(F.array_distinct("tokens")).alias("token"))
-    totals = materialize(per_token.groupBy("year", "month", "token").agg(
-        F.sum("pageviews").alias("pageviews"), F.count(F.lit(1)).alias("pages")))
+    monthly = leaderboards.rollup_month(spark, tables_dir).groupBy("pagename", "year", "month").agg(
+        F.sum("pageviews").alias("pageviews"), F.count(F.lit(1)).alias("pages"))
+    titles = monthly.groupBy("pagename").agg(
+        F.collect_list(F.struct("year", "month", "pageviews", "pages")).alias("months"))
+    tokens = X.with_tokens(titles, "pagename", stop_words(spark, tables_dir)).select(
+        "months", F.explode(F.array_distinct("tokens")).alias("token"))
+    totals = materialize(tokens.select("token", F.inline("months")).groupBy("year", "month", "token").agg(
+        F.sum("pageviews").alias("pageviews"), F.sum("pages").alias("pages")))
     ranked = dense_rank_within(totals, ["year", "month"], "term_rank", limit=TOP_TERMS)
     return ranked.select("year", "month", "token", "pageviews", "pages", "term_rank")

@@ -60,6 +60,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh, unused path under the shared checkpoint folder."""
+    """A fresh, unused path under the shared checkpoint folder.
+
+    All paths of one application share a folder named after it, so what a
+    finished run has left can be expired as a whole.
+    """
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{root}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
