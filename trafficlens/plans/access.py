@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trafficlens.functions.periods import HOUR
-from trafficlens.functions.titles import clean_title
 from trafficlens.operators.approx import distinct_estimate
 from trafficlens.operators.materialize import materialize
 from trafficlens.plans.common import log_lines
@@ -120,9 +119,7 @@ def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     busy client.  Views of one page at one moment count as one: they add no step.
     """
     log = A.distinct_requests(_log(spark, tables_dir))
-    page = F.when(F.col("url").rlike(A.ARTICLE_URL), F.struct(
-        F.regexp_extract("url", A.ARTICLE_URL, 1).alias("projectcode"),
-        clean_title(F.regexp_extract("url", A.ARTICLE_URL, 2)).alias("pagename")))
+    page = F.when(F.col("url").rlike(A.ARTICLE_URL), F.struct(*A.viewed_page()))
     seen = materialize(log.select("client_ip", "ts", A.half_hour_start(F.col("ts")).alias("half_hour"),
                                   page.alias("page")).distinct())
     view = F.when(F.col("page").isNotNull(), F.struct("ts", "page"))

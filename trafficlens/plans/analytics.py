@@ -20,6 +20,7 @@ from trafficlens.operators.approx import distinct_estimate
 from trafficlens.operators.materialize import materialize
 from trafficlens.operators.ranking import top_ranks, value_ranks
 from trafficlens.operators.rollups import PAGE
+from trafficlens.operators.shifts import level_shifts as shifts_of
 from trafficlens.plans import leaderboards
 from trafficlens.plans.common import log_lines
 from trafficlens.sources.lines import classify_lines
@@ -149,6 +150,25 @@ def page_view_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return surges.select(*PAGE, "first_day", "last_day", "days", "pageviews", "peak_day", "peak_views", "usual_views")
 
 
+def level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The days on which a page's usual daily views changed for good.
+
+    The delivered days are divided into stretches of at least a week, each with
+    a level of its own, so that the logarithms of the views stay close to it and
+    there are few stretches.  A page has at most one row per day of the span.
+    """
+    dated = materialize(leaderboards.rollup_day(spark, tables_dir).select(
+        *PAGE, period_start(DAY).cast("date").alias("date"), "pageviews").where(F.col("date").isNotNull()))
+    # One row per delivered day: a calendar bound.
+    dates = sorted(row[0] for row in dated.select("date").distinct().collect())
+    numbers = spark.createDataFrame(list(enumerate(dates)), "_day int, date date")
+    pages = dated.join(F.broadcast(numbers), "date").groupBy(*PAGE).agg(
+        F.collect_list(F.struct("_day", "pageviews")).alias("_days"))
+    shifts = pages.select(*PAGE, F.inline(shifts_of(F.col("_days._day"), F.col("_days.pageviews"), len(dates))))
+    return shifts.withColumnRenamed("day", "_day").join(F.broadcast(numbers), "_day").select(
+        *PAGE, F.col("date").alias("shift_day"), "views_before", "views_after")
+
+
 def _month_index(year: str = "year", month: str = "month"):
     return F.col(year).cast("int") * 12 + F.col(month).cast("int")
 
