@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.llm.storage import new_file, open_folder
+from trafficlens.operators.materialize import materialize
 from trafficlens.session import scratch_path
 from trafficlens.tables import table_path
 
@@ -34,14 +35,23 @@ MANIFEST = "manifest"
 ID = "urn:page:"
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record_id(page_id: int | None, digest: str) -> str:
+    """A page may have been fetched with several payloads, so its records differ by digest as well."""
+    return f"<{ID}{'' if page_id is None else page_id}:{digest}>"
+
+
+def page_of(record: str) -> int | None:
+    number = record.strip("<>").removeprefix(ID).partition(":")[0]
+    return int(number) if number else None
+
+
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One record with fresh headers and digests; ``refers_to`` makes it a revisit, without the payload."""
-    digest = sha256(payload).hexdigest()
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http if refers_to is not None else http + payload
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<{ID}{'' if page_id is None else page_id}>",
+        "WARC-Record-ID": record_id(page_id, digest),
         "WARC-Date": date,
         "WARC-Target-URI": "".join((url or "").split()) or "about:blank",
         "WARC-Payload-Digest": f"sha256:{digest}",
@@ -50,7 +60,7 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
         "Content-Length": len(block),
     }
     if refers_to is not None:
-        headers |= {"WARC-Refers-To": f"<{ID}{refers_to}>",
+        headers |= {"WARC-Refers-To": record_id(refers_to, digest),
                     "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
     lines = "".join(f"{name}: {value}\r\n" for name, value in headers.items())
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
@@ -59,9 +69,11 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
 def write_shards(batches: Iterable[pa.RecordBatch], folder: str, date: str, file_bytes: int) -> Iterator[pa.RecordBatch]:
     """Write sorted rows; return a manifest row for each file.
 
-    A row without payload comes just before the page that it makes a revisit.
+    Rows without payload come just before their page.  They name the digests of
+    which another page has the payload, so the page's records with them are revisits.
     """
-    shard, number, written, count, refers_to = None, 0, 0, 0, None
+    shard, number, written, count = None, 0, 0, 0
+    shared: tuple[int | None, dict[str, int]] = (None, {})
     name = ""
     done: list[dict] = []
     with ExitStack() as open_file:
@@ -75,7 +87,8 @@ def write_shards(batches: Iterable[pa.RecordBatch], folder: str, date: str, file
         for batch in batches:
             for row in batch.to_pylist():
                 if row["html"] is None:
-                    refers_to = (row["page_id"], row["refers_to"])
+                    known = shared[1] if shared[0] == row["page_id"] else {}
+                    shared = (row["page_id"], known | {row["digest"]: row["refers_to"]})
                     continue
                 if out is None or row["shard"] != shard or written >= file_bytes:
                     close()
@@ -83,8 +96,10 @@ def write_shards(batches: Iterable[pa.RecordBatch], folder: str, date: str, file
                     shard, written, count = row["shard"], 0, 0
                     name = f"pages-{shard:06}-{number:05}.warc.gz"
                     out = open_file.enter_context(new_file(folder, name))
-                target = refers_to[1] if refers_to and refers_to[0] == row["page_id"] else None
-                data = gzip.compress(record(row["page_id"], row["url"], row["html"].encode(), target, date), 5, mtime=0)
+                payload = row["html"].encode()
+                digest = sha256(payload).hexdigest()
+                target = shared[1].get(digest) if shared[0] == row["page_id"] else None
+                data = gzip.compress(record(row["page_id"], row["url"], payload, digest, target, date), 5, mtime=0)
                 out.write(data)
                 written, count = written + len(data), count + 1
         close()
@@ -96,7 +111,8 @@ def write_shards(batches: Iterable[pa.RecordBatch], folder: str, date: str, file
 def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", file_bytes: int = FILE_BYTES) -> None:
     """Archive ``page_id``, ``url`` and ``html`` into a folder, with ``date`` as the date of every record.
 
-    A null payload is empty.  Rows that repeat a page are archived again each.
+    A null payload is empty.  Rows that repeat a page are archived again each,
+    whether or not their payload is the same.
     """
     html = F.coalesce("html", F.lit(""))
     sized = pages.select("page_id", F.octet_length(html).alias("size"), F.sha2(html, 256).alias("digest"))
@@ -105,11 +121,13 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
     place = F.shiftrightunsigned(F.xxhash64("page_id"), 33)                 # 31 bits
 
     long_enough = sized.filter(F.col("size") >= LEAST_SHARED_BYTES)
-    shared = (long_enough.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("times"))
-              .filter("times > 1").drop("times"))
-    revisits = long_enough.join(shared, "digest").filter("page_id != refers_to").select("page_id", "refers_to").distinct()
-    rows = revisits.select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"),
-                           "refers_to").union(pages.select("page_id", "url", html, F.lit(None).cast("long")))
+    # Stored before the join, so that a payload that very many pages share can be split over tasks there.
+    shared = materialize(long_enough.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("times"))
+                         .filter("times > 1").drop("times"))
+    revisits = long_enough.join(shared, "digest").filter("page_id != refers_to").select("page_id", "refers_to", "digest").distinct()
+    nothing = F.lit(None).cast("string")
+    rows = revisits.select("page_id", nothing.alias("url"), nothing.alias("html"), "refers_to", "digest").union(
+        pages.select("page_id", "url", html, F.lit(None).cast("long"), nothing))
     placed = rows.select("*", place.alias("place"),
                          F.shiftright(place * F.lit(shards).cast("long"), 31).cast("int").alias("shard"))
     (placed.repartitionById(shards, "shard")
@@ -146,14 +164,13 @@ def read_files(batches: Iterable[pa.RecordBatch], folder: str, payloads: bool) -
                 for headers, block in records_of(stream):
                     http, _, payload = block.partition(b"\r\n\r\n")
                     revisit = headers["WARC-Type"] == "revisit"
-                    number = headers["WARC-Record-ID"].strip("<>").removeprefix(ID)
                     rows.append({
-                        "page_id": int(number) if number else None, "url": headers["WARC-Target-URI"],
+                        "page_id": page_of(headers["WARC-Record-ID"]), "url": headers["WARC-Target-URI"],
                         "record_type": headers["WARC-Type"],
                         "payload_bytes": int(http.rpartition(b":")[2]),
                         "payload_digest": headers["WARC-Payload-Digest"].removeprefix("sha256:") if revisit
                         else sha256(payload).hexdigest(),
-                        "refers_to": int(headers["WARC-Refers-To"].strip("<>").removeprefix(ID)) if revisit else None,
+                        "refers_to": page_of(headers["WARC-Refers-To"]) if revisit else None,
                         "payload": payload if payloads and not revisit else None})
                     if len(rows) >= RECORDS_AT_A_TIME:
                         yield pa.RecordBatch.from_pylist(rows, schema)
