@@ -20,17 +20,18 @@ from pyspark.sql import functions as F
 
 from trafficlens.llm.text import let, words_of
 
-#: Places for whole paragraphs, modulo 2**32, and for runs of words, modulo 2**16.
+#: Places for whole paragraphs and for runs of words, all modulo 2**32.
 PARAGRAPH_PLACES, RUN_PLACES = 8, 48
-PARAGRAPH_MASK, RUN_MASK = (1 << 32) - 1, (1 << 16) - 1
+MASK = (1 << 32) - 1
 #: The first of the characters that stand for a run's place and direction.
 FIRST_SIGN = 32
 
 
 def _paragraph_sums(paragraphs: Column) -> list[Column]:
     def total(place: int) -> Column:
+        # The place comes first: it then seeds the paragraph's hash, and the places do not depend on each other.
         return F.aggregate(paragraphs, F.lit(0).cast("long"), lambda sum_, p: (
-            sum_ + F.xxhash64(p, F.lit(place)).bitwiseAND(F.lit(PARAGRAPH_MASK))).bitwiseAND(F.lit(PARAGRAPH_MASK)))
+            sum_ + F.xxhash64(F.lit(place), p).bitwiseAND(F.lit(MASK))).bitwiseAND(F.lit(MASK)))
 
     return [total(place) for place in range(PARAGRAPH_PLACES)]
 
@@ -53,7 +54,7 @@ def set_hash(text: Column) -> Column:
         def times(place: int) -> Column:
             return F.char_length(signs) - F.char_length(F.replace(signs, F.lit(chr(FIRST_SIGN + place)), F.lit("")))
 
-        return F.array(*((times(k) - times(k + RUN_PLACES)).cast("long").bitwiseAND(F.lit(RUN_MASK))
+        return F.array(*((times(k) - times(k + RUN_PLACES)).cast("long").bitwiseAND(F.lit(MASK))
                          for k in range(RUN_PLACES)))
 
     paragraphs = F.split(F.coalesce(text, F.lit("")), "\n")
@@ -62,8 +63,7 @@ def set_hash(text: Column) -> Column:
 
 
 def _by_place(one: Column, other: Column, sign: int) -> Column:
-    masks = F.array(*[F.lit(PARAGRAPH_MASK)] * PARAGRAPH_PLACES, *[F.lit(RUN_MASK).cast("long")] * RUN_PLACES)
-    return F.zip_with(F.zip_with(one, other, lambda a, b: a + b * sign), masks, lambda sum_, m: sum_.bitwiseAND(m))
+    return F.zip_with(one, other, lambda a, b: (a + b * sign).bitwiseAND(F.lit(MASK)))
 
 
 def with_paragraphs(fingerprint: Column, more: Column) -> Column:
@@ -78,15 +78,14 @@ def without_paragraphs(fingerprint: Column, less: Column) -> Column:
 
 def as_text(fingerprint: Column) -> Column:
     """A fingerprint in lower-case hexadecimal digits, equal for equal fingerprints."""
-    return F.lower(F.array_join(F.transform(fingerprint, lambda v, at: F.lpad(
-        F.hex(v), F.when(at < PARAGRAPH_PLACES, 8).otherwise(4), F.lit("0"))), ""))
+    return F.lower(F.array_join(F.transform(fingerprint, lambda v: F.lpad(F.hex(v), 8, "0")), ""))
 
 
 def likeness(one: Column, other: Column) -> Column:
     """How much text two fingerprints share: 1 for equal ones, near 0 for unrelated ones, else the cosine between."""
     def counts(fingerprint: Column) -> Column:
         return F.transform(F.slice(fingerprint, PARAGRAPH_PLACES + 1, RUN_PLACES),
-                           lambda v: (v - F.when(v > RUN_MASK // 2, RUN_MASK + 1).otherwise(0)).cast("double"))
+                           lambda v: (v - F.when(v > MASK // 2, MASK + 1).otherwise(0)).cast("double"))
 
     def dot(a: Column, b: Column) -> Column:
         return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda sum_, v: sum_ + v)
