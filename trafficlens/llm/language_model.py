@@ -6,9 +6,9 @@ cells: tokens by key, pairs by a grid of first and second word, so neither a
 frequent word nor a frequent pair fills one task.  The model is a folder of
 sorted arrays, which scoring tasks map into memory and search.
 
-A pair's key holds 32 bits of the hash of each word.  Words that share them
-share their pair counts; this hardly matters while there are far fewer than
-2**32 distinct words.
+A pair's key holds 32 bits of the hash of each word.  The few words that share
+them share their pair counts, each in proportion to its own count, so the
+probabilities after any word still sum to 1.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trafficlens.llm.batches import pack, pieces, total_by_key, unpack
@@ -135,8 +135,9 @@ def discounts(times: dict[int, int]) -> tuple[float, float, float]:
     return tuple(d if 0 < d < k else k / 2 for k, d in enumerate(found, 1))
 
 
-#: What is stored for each known token, and besides its key for each pair.
-TOKEN_ARRAYS = {"keys": "u8", "counts": "i8", "left_over": "f4", "follows": "f4"}
+#: What is stored for each known token, and besides its key for each pair.  A token's ``share`` is its part of the
+#: count of all tokens with the same half key: 1 for nearly all.
+TOKEN_ARRAYS = {"keys": "u8", "counts": "i8", "left_over": "f4", "follows": "f4", "share": "f8"}
 PAIR_ARRAYS = {"counts": "i8"}
 
 
@@ -200,18 +201,20 @@ def train(docs: DataFrame) -> Model:
     def less(count: Column, off: tuple[float, float, float]) -> Column:
         return count - F.when(count == 1, off[0]).when(count == 2, off[1]).otherwise(off[2])
 
-    known = tokens.join(halves, "half", "left").select(
+    of_half = F.sum("counts").over(Window.partitionBy("half"))
+    known = tokens.join(halves, "half", "left").withColumn("of_half", of_half).select(
         "keys", "counts",
         ((F.coalesce("a", F.lit(0)) * taken[0] + F.coalesce("b", F.lit(0)) * taken[1]
-          + F.coalesce("c", F.lit(0)) * taken[2]) / F.col("counts")).alias("left_over"),
-        (F.coalesce(less(F.col("preceded"), follower_taken), F.lit(0.0)) / max(pairs, 1) + new_word).alias("follows"))
+          + F.coalesce("c", F.lit(0)) * taken[2]) / F.col("of_half")).alias("left_over"),
+        (F.coalesce(less(F.col("preceded"), follower_taken), F.lit(0.0)) / max(pairs, 1)
+         * F.col("counts") / F.col("of_half") + new_word).alias("follows"), (F.col("counts") / F.col("of_half")).alias("share"))
     begins = facts.filter((F.col("kind") == 1) & (F.col("key") == int(BEGIN >> HALF)))
     at_start = begins.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in "abc")).first()
     texts_seen = tokens.filter(F.col("keys") == int(END.view(np.int64))).agg(F.max("counts")).first()[0]
     if texts_seen:
         start = sum(n * d for n, d in zip(at_start, taken, strict=True)) / texts_seen
         known = known.union(docs.sparkSession.createDataFrame(
-            [(int(BEGIN.view(np.int64)), texts_seen, start, 0.0)], known.schema))
+            [(int(BEGIN.view(np.int64)), texts_seen, start, 0.0, 1.0)], known.schema))
     cell = F.shiftrightunsigned("keys", 64 - bits).cast("int") if bits else F.lit(0)
     known.repartitionById(1 << bits, cell).mapInArrow(partial(store_tokens, folder=folder, bits=bits), "cell int").count()
     return Model(folder, bits, total, distinct, new_word, taken)
@@ -262,14 +265,15 @@ def score_batches(batches: Iterable[pa.RecordBatch], model: Model) -> Iterator[p
         before = np.append(BEGIN, tokens[:-1])
         before[bounds[:-1]] = BEGIN
         size = len(tokens)
-        counts, left_over, follows = lookup.find(np.append(tokens, np.full(len(batch), BEGIN)), "tokens",
-                                                 {k: TOKEN_ARRAYS[k] for k in ("counts", "left_over", "follows")})
+        counts, left_over, follows, share = lookup.find(
+            np.append(tokens, np.full(len(batch), BEGIN)), "tokens",
+            {k: TOKEN_ARRAYS[k] for k in ("counts", "left_over", "follows", "share")})
         last = np.arange(-1, size - 1)
         last[bounds[:-1]] = size                          # the values of BEGIN stand behind those of the tokens
-        counts_before = np.maximum(counts[last], 1).astype(float)
+        counts_before = np.maximum(counts[last], 1) / np.where(counts[last] > 0, share[last], 1)
         unseen_before = counts[last] == 0
         pairs, = lookup.find((before >> HALF << HALF) | (tokens >> HALF), "pairs", PAIR_ARRAYS)
-        seen = np.maximum(pairs - off[np.minimum(pairs, 3)], 0) / counts_before
+        seen = np.maximum(pairs - off[np.minimum(pairs, 3)], 0) / counts_before * share[:size]
         rest = np.where(unseen_before, 1.0, left_over[last])
         follower = np.where(counts[:size] > 0, follows[:size], model.new_word)
         heads = bounds[:-1]
