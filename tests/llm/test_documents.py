@@ -146,6 +146,52 @@ def test_language_model_is_a_distribution_and_prefers_known_order(spark, docs, e
     assert language_model.score_texts(docs, language_model.train(empty)).count() == 80
 
 
+def kneser_ney(texts: list[list[str]], probe: list[str]) -> float:
+    """The log10 probability of a text by a plain bigram model; None stands for both ends."""
+    pairs = Counter(pair for text in texts for pair in zip([None, *text], [*text, None]))
+    tokens = Counter(token for text in texts for token in [*text, None])
+    before = Counter(token for _, token in pairs)
+    times, follower_times = (language_model.discounts(Counter(c.values())) for c in (pairs, before))
+
+    def off(count, taken):
+        return taken[min(count, 3) - 1] if count else 0
+
+    new = sum(off(n, follower_times) for n in before.values()) / len(pairs) / (len(tokens) + 1)
+    total = 0.0
+    for first, second in zip([None, *probe], [*probe, None]):
+        follows = (before[second] - off(before[second], follower_times)) / len(pairs) + new
+        rest = sum(off(n, times) for (a, _), n in pairs.items() if a == first) / tokens[first] if tokens[first] else 1
+        seen = (pairs[first, second] - off(pairs[first, second], times)) / tokens[first] if tokens[first] else 0
+        total += math.log10(seen + rest * follows)
+    return total
+
+
+def test_language_model_matches_plain_kneser_ney(spark, docs):
+    model = language_model.train(docs)
+    texts = [[w.lower() if w.isascii() else w for w in words(text)] for _, text, *_ in made_up(80)]
+    probes = [(1000, "the river carries"), (1001, "unknown the stone unknown"), (1002, "")]
+    scored = language_model.score_texts(docs.select("doc_id", "text").union(
+        spark.createDataFrame(probes, "doc_id long, text string")), model).collect()
+    plain = {i: [w.lower() if w.isascii() else w for w in words(text)] for i, text, *_ in [*made_up(80), *probes]}
+    assert len(scored) == 83
+    for row in scored:
+        assert row.score == pytest.approx(kneser_ney(texts, plain[row.doc_id]), rel=1e-5)
+
+
+def test_words_with_equal_half_keys_share_their_pair_counts(spark):
+    names = np.array([f"w{i}" for i in range(400_000)])
+    halves = language_model.word_hashes(pa.array(names), lower=True)[0] >> language_model.HALF
+    order = np.argsort(halves, kind="stable")
+    at = np.flatnonzero(np.diff(halves[order]) == 0)[0]
+    often, rare = names[order[at]], names[order[at + 1]]
+    texts = [f"{often} stone"] * 30 + [f"a {often}"] * 9 + [f"{rare} river"]
+    model = language_model.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    # The probabilities of a text of one word and of each longer one with a known second word stay below 1 in sum.
+    probes = [f"{first} {second}".strip() for first in ("", often, rare, "a") for second in ("", often, rare, "a", "stone", "river")]
+    frame = spark.createDataFrame(list(enumerate(dict.fromkeys(probes))), "doc_id long, text string")
+    assert sum(10 ** row.score for row in language_model.score_texts(frame, model).collect()) < 1
+
+
 def test_language_model_counts_past_32_bits(tmp_path):
     # Made-up counts, as two tasks would hand them on for one token and one pair of a very large corpus.
     key, count = np.array([7], np.uint64), np.array([3_000_000_000], np.uint32)
@@ -153,7 +199,8 @@ def test_language_model_counts_past_32_bits(tmp_path):
                                            "counts": [count.tobytes()]}) for cell in (-1, 0, -1, 0)]
     rows = [row for batch in language_model.add_counts(counted, str(tmp_path)) for row in batch.to_pylist()]
     assert [row["a"] for row in rows if row["kind"] == 0] == [6_000_000_000]
-    known = pa.RecordBatch.from_pydict({"keys": [7], "counts": [6_000_000_000], "left_over": [0.5], "follows": [0.5]})
+    known = pa.RecordBatch.from_pydict({"keys": [7], "counts": [6_000_000_000], "left_over": [0.5], "follows": [0.5],
+                                            "share": [1.0]})
     assert len(list(language_model.store_tokens([known], str(tmp_path), 0))) == 1
     lookup = language_model.Lookup(language_model.Model(str(tmp_path), 0, 6_000_000_000, 1, 0.1, (0.5, 1.0, 1.5)))
     assert lookup.find(key, "pairs", language_model.PAIR_ARRAYS)[0].tolist() == [6_000_000_000]
@@ -180,6 +227,24 @@ def test_archive_round_trip_with_revisits_and_rolled_files(spark, tmp_path):
             len(payload), hashlib.sha256(payload).hexdigest())
 
 
+def test_archive_keeps_every_payload_of_a_page(spark, tmp_path):
+    shared, own = "same " * 40, "own " * 40
+    pages = [(5, "u", shared), (2, "u", shared), (5, "u", own), (5, "u", "third " * 40), (6, "u", "third " * 40)]
+    warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "archive"))
+    rows = warc.read_warc(spark, str(tmp_path / "archive")).collect()
+    digests = {name: hashlib.sha256(text.encode()).hexdigest() for name, text in (("shared", shared), ("own", own), ("third", "third " * 40))}
+    assert sorted((row.page_id, row.payload_digest, row.refers_to or 0) for row in rows) == sorted([
+        (2, digests["shared"], 0), (5, digests["shared"], 2), (5, digests["own"], 0), (5, digests["third"], 0), (6, digests["third"], 5)])
+
+
+def test_places_of_a_set_hash_do_not_depend_on_each_other(spark):
+    rows = spark.range(4000).select(set_hash.set_hash(F.col("id").cast("string")).alias("places")).collect()
+    low = np.array([row.places[:set_hash.PARAGRAPH_PLACES] for row in rows]) & 0xFF
+    assert abs(np.corrcoef(low.T) - np.eye(set_hash.PARAGRAPH_PLACES)).max() < 0.1
+    many = spark.createDataFrame([("again\n" * 40_000, "again\n" * 39_000)], "one string, other string")
+    assert many.select(set_hash.likeness(set_hash.set_hash(F.col("one")), set_hash.set_hash(F.col("other")))).first()[0] > 0.99
+
+
 def test_set_hash_ignores_order_and_takes_paragraphs_in_and_out(spark):
     row = spark.createDataFrame([("one two three\nfour five", "four five\none two three", "four five", "one two three")],
                                 "text string, turned string, part string, rest string")

@@ -3,12 +3,15 @@
 A window is a run of consecutive words of one document.  Words in a window
 that also starts anywhere else are removed.
 
-Most windows occur once, so a count-min sketch of all windows comes first:
-each task counts its windows in two rows of counters, and the counters of all
-tasks are added up.  A count can be too high, never too low, so every repeated
-window is among those estimated at two or more.  Only those are then grouped
-exactly.  The sketch grows with the input up to ``MOST_CELL_BITS``; beyond it
-more windows reach the exact step, and the result stays the same.
+Most windows occur once, so a count-min sketch comes first.  It need not count
+all windows: a window's anchor is the run of ``ANCHOR_WORDS`` words in it with the
+lowest hash, so a repeated window has a repeated anchor, and the windows around
+one place share it.  Each task counts the places of its anchors, about one word
+in 14, in two rows of counters, and the counters of all tasks are added up.  A
+count can be too high, never too low, so every repeated window is among those
+whose anchor is estimated at two or more.  Only those are then grouped exactly.
+The sketch grows with the input up to ``MOST_CELL_BITS``; beyond it more windows
+reach the exact step, and the result stays the same.
 """
 
 from __future__ import annotations
@@ -25,15 +28,17 @@ from trafficlens.llm.batches import pack, pieces, unpack
 from trafficlens.llm.hashing import mix, word_hashes
 from trafficlens.llm.storage import mapped_array, new_file
 from trafficlens.llm.text import words_of
+from trafficlens.operators.materialize import materialize
 from trafficlens.session import scratch_path
 from trafficlens.tables import table_path
 
+ANCHOR_WORDS = 8
 SKETCH_ROWS = 2
-LEAST_CELL_BITS, MOST_CELL_BITS = 16, 30
+LEAST_CELL_BITS, MOST_CELL_BITS = 16, 32
 #: Counters of a sketch row are added up and stored in blocks of at most this many.
 BLOCK_BITS = 23
-#: Windows that a task counts before it hands on its counters.
-WINDOWS_AT_A_TIME = 4_000_000
+#: Anchors that a task counts before it hands on its counters.
+ANCHORS_AT_A_TIME = 4_000_000
 
 
 def window_hashes(words: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,12 +58,32 @@ def window_hashes(words: np.ndarray, bounds: np.ndarray, length: int) -> tuple[n
     return hashes[starts], starts
 
 
+def anchors(words: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the run of words that begins at each word, and for each window the place of its anchor.
+
+    Of equal runs in a window the first is the anchor, so equal windows have
+    theirs at the same distance, whatever stands around them.
+    """
+    size = min(ANCHOR_WORDS, length)
+    hashes, places = window_hashes(words, bounds, size)
+    runs = np.zeros(len(words), np.uint64)
+    runs[places] = hashes
+    lowest, reach = np.arange(len(words)), 1
+    while reach <= length - size:
+        step = min(reach, length - size + 1 - reach)
+        near, far = lowest[:-step], lowest[step:]
+        lowest = np.where(runs[far] < runs[near], far, near)
+        reach += step
+    left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(words))
+    return runs, lowest[np.flatnonzero(left >= length)]
+
+
 def cells(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
-    """The counter of each window in a row of the sketch."""
+    """The counter of each anchor in a row of the sketch."""
     return (mix(hashes + np.uint64(row)) >> np.uint64(64 - bits)).astype(np.uint32)
 
 
-def count_windows(batches: Iterable[pa.RecordBatch], length: int, bits: int) -> Iterator[pa.RecordBatch]:
+def count_anchors(batches: Iterable[pa.RecordBatch], length: int, bits: int) -> Iterator[pa.RecordBatch]:
     """The touched counters of a task, by sketch row and block: those at 1 and those at 2 or more."""
     block_bits = min(bits, BLOCK_BITS)
 
@@ -77,10 +102,10 @@ def count_windows(batches: Iterable[pa.RecordBatch], length: int, bits: int) ->
 
     waiting, count = [], 0
     for batch in pieces(batches):
-        hashes, _ = window_hashes(*word_hashes(batch["text"]), length)
-        waiting.append(hashes)
-        count += len(hashes)
-        if count >= WINDOWS_AT_A_TIME:
+        runs, places = anchors(*word_hashes(batch["text"]), length)
+        waiting.append(runs[np.unique(places)])
+        count += len(waiting[-1])
+        if count >= ANCHORS_AT_A_TIME:
             yield from counters(np.concatenate(waiting))
             waiting, count = [], 0
     if count:
@@ -104,20 +129,41 @@ def add_up(batches: Iterable[pa.RecordBatch], folder: str, bits: int) -> Iterato
         yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32())})
 
 
+class Sketch:
+    """The stored counters, of which a task maps the blocks that it needs."""
+
+    def __init__(self, folder: str, bits: int) -> None:
+        self.folder, self.bits = folder, bits
+        self.blocks: dict[int, np.ndarray] = {}
+
+    def repeated(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of the anchors are estimated at two or more."""
+        found = np.ones(len(hashes), bool)
+        for row in range(SKETCH_ROWS):
+            cell = cells(hashes, row, self.bits)
+            part = (cell >> min(self.bits, BLOCK_BITS)).astype(np.int64) + (row << max(0, self.bits - BLOCK_BITS))
+            within = cell & ((1 << min(self.bits, BLOCK_BITS)) - 1)
+            order = np.argsort(part, kind="stable")
+            cuts = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
+            for low, high in zip(cuts, cuts[1:], strict=False):
+                own, number = order[low:high], int(part[order[low]])
+                if number not in self.blocks:
+                    self.blocks[number] = mapped_array(self.folder, f"part-{number}", "u1")
+                at = within[own]
+                found[own] &= (self.blocks[number][at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
+        return found
+
+
 def likely_repeated(batches: Iterable[pa.RecordBatch], length: int, bits: int, folder: str) -> Iterator[pa.RecordBatch]:
-    """The windows that the sketch estimates at two or more: hash, document and first word."""
-    blocks = 1 << max(0, bits - BLOCK_BITS)
-    sketch = None
+    """The windows whose anchor the sketch estimates at two or more: hash, document and first word."""
+    sketch = Sketch(folder, bits)
     for batch in pieces(batches):
-        if sketch is None:
-            sketch = [np.concatenate([mapped_array(folder, f"part-{row * blocks + block}", "u1")
-                                      for block in range(blocks)]) for row in range(SKETCH_ROWS)]
         words, bounds = word_hashes(batch["text"])
+        runs, places = anchors(words, bounds, length)
+        distinct, own = np.unique(places, return_inverse=True)
+        kept = sketch.repeated(runs[distinct])[own]
         hashes, starts = window_hashes(words, bounds, length)
-        for row in range(SKETCH_ROWS):
-            cell = cells(hashes, row, bits)
-            kept = (sketch[row][cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 == 1
-            hashes, starts = hashes[kept], starts[kept]
+        hashes, starts = hashes[kept], starts[kept]
         docs = np.searchsorted(bounds, starts, "right") - 1
         yield pa.RecordBatch.from_pydict({
             "window": pa.array(hashes.view(np.int64)), "doc_id": batch["doc_id"].take(pa.array(docs)),
@@ -131,20 +177,22 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
-    most_words = texts.agg(F.sum(F.octet_length("text") / 6)).first()[0] or 0
-    bits = min(MOST_CELL_BITS, max(LEAST_CELL_BITS, int(4 * most_words).bit_length()))
+    words = texts.agg(F.sum(F.octet_length("text") / 6)).first()[0] or 0
+    counted = 2 * words / max(2, length - ANCHOR_WORDS + 2)
+    bits = min(MOST_CELL_BITS, max(LEAST_CELL_BITS, int(4 * counted).bit_length()))
     parts = SKETCH_ROWS << max(0, bits - BLOCK_BITS)
     folder = scratch_path(spark, "window-sketch")
-    counted = texts.mapInArrow(partial(count_windows, length=length, bits=bits),
+    counters = texts.mapInArrow(partial(count_anchors, length=length, bits=bits),
                                "part int, touched binary, repeated binary")
-    stored = (counted.repartitionById(parts, "part")
+    stored = (counters.repartitionById(parts, "part")
               .mapInArrow(partial(add_up, folder=folder, bits=bits), "part int").count())
     if not stored:
         return texts.select("doc_id", F.array(F.lit(0)).alias("starts")).filter("false")
     # Finding these windows again for the join takes less than storing them would.
     likely = texts.mapInArrow(partial(likely_repeated, length=length, bits=bits, folder=folder),
                               texts.select(F.lit(0).cast("long").alias("window"), "doc_id", F.lit(0).alias("start")).schema)
-    repeated = likely.groupBy("window").agg(F.count("*").alias("times")).filter("times > 1").select("window")
+    # Stored before the join, so that a very common passage can be split over tasks there.
+    repeated = materialize(likely.groupBy("window").agg(F.count("*").alias("times")).filter("times > 1").select("window"))
     return likely.join(repeated, "window").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
 
