@@ -129,6 +129,14 @@ def test_cutting_passages_leaves_line_breaks_alone(spark, tmp_path):
     assert digests == {i: hashlib.sha256(" ".join(words(text)).encode()).hexdigest() for i, text in enumerate(kept)}
 
 
+def test_mixed_documents_keep_columns_of_any_name(spark, docs):
+    named = docs.filter("text is not null").withColumnsRenamed({"score": "_copies"})
+    rows = corpus_pipeline.mix_to_weights(spark, named, "").collect()
+    texts = {i: text for i, text, *_ in made_up(80)}
+    assert rows and all((row._copies, row.text) == ("size", texts[row.doc_id]) for row in rows)
+    assert max(Counter(row.doc_id for row in rows).values()) <= 2
+
+
 def test_language_model_is_a_distribution_and_prefers_known_order(spark, docs, empty):
     model = language_model.train(docs)
     rows = language_model.score_texts(docs, model).collect()

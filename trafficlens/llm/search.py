@@ -26,7 +26,7 @@ from trafficlens.llm.hashing import ALPHANUMERIC, word_hashes
 from trafficlens.operators.materialize import materialize
 from trafficlens.tables import table_path
 
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 4 << 20
 #: Terms of queries that are searched together.
 TERMS_PER_BLOCK = 20_000
 #: Documents of a block of postings.
@@ -34,7 +34,7 @@ BLOCK_DOCS = 64
 #: Documents that the others of a segment are compared with.
 PIVOTS = 64
 #: Numbers of the table of documents and terms that is in memory at a time.
-TABLE_CELLS = 1 << 24
+TABLE_CELLS = 1 << 23
 NO_ID = np.iinfo(np.int64).min
 
 
