@@ -56,8 +56,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """
     copies = F.round(F.try_divide("taken", "size")).cast("int")
     taken = mix_sources(docs).select("doc_id", copies.alias("_copies")).filter("_copies > 0").dropDuplicates(["doc_id"])
-    repeated = docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    return repeated.select(docs.columns)
+    # The documents' own columns stay in a struct meanwhile, as they may have any name.
+    whole = docs.select("doc_id", F.struct(*docs.columns).alias("_document"))
+    return whole.join(taken, "doc_id").select("_document", F.explode(F.sequence(F.lit(1), "_copies"))).select("_document.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
