@@ -8,7 +8,7 @@ import tempfile
 from trafficlens.plans import ingest
 from trafficlens.plans.leaderboards import rollup_day
 from trafficlens.plans.lines import quarantine_malformed_lines
-from trafficlens.sources.lines import scan_logs
+from trafficlens.sources.lines import accepted_lines, scan_logs
 from trafficlens.sources.snapshots import write_snapshot_files
 from trafficlens.tables import read_table
 
@@ -25,8 +25,22 @@ def test_ingest_twice_gives_the_same_table(spark, sf0001):
 
 
 def test_late_merge_equals_full_rollup(spark, sf0001):
-    merged = ingest.merge_late_files(spark, sf0001, out=os.path.join(tempfile.mkdtemp(), "daily"))
+    folder = os.path.join(tempfile.mkdtemp(), "daily")
+    merged = ingest.merge_late_files(spark, sf0001, out=folder)
     assert sorted(merged.collect()) == sorted(rollup_day(spark, sf0001).collect())
+    # The stored table itself has every page once a day.
+    stored = spark.read.parquet(f"{folder}/days").where("pagename is not null")
+    assert stored.count() == stored.select("pagename", "projectcode", "year", "month", "day").distinct().count()
+
+
+def test_file_without_accepted_lines_takes_its_views_back(spark):
+    # Made-up files: the second load corrects the first file, which has no valid line any more.
+    folder = os.path.join(tempfile.mkdtemp(), "daily")
+    names = ["pagecounts-20100101-000000.gz", "pagecounts-20100101-010000.gz"]
+    for load in ([(names[0], 1, "en A 5 1"), (names[1], 1, "en A 2 1")], [(names[0], 1, "broken")]):
+        lines = spark.createDataFrame(load, "file_name string, line_no bigint, value string")
+        ingest.merge_into_daily_rollup(accepted_lines(lines, on_malformed="drop", keep=("file_name",)), folder, lines)
+    assert [row.pageviews for row in ingest.read_daily_rollup(spark, folder).collect()] == [2]
 
 
 def test_snapshot_files_round_trip(spark, sf0001):

@@ -66,6 +66,11 @@ def test_each_title_is_stemmed_once(spark, sf0001):
     assert "Python" not in plan_of(tf_idf(spark, sf0001))    # the stored terms are read, not derived again
 
 
+def test_file_audit_does_not_sort_lines(spark, sf0001):
+    from trafficlens.plans.analytics import file_audit
+    assert "SortAggregate" not in plan_of(file_audit(spark, sf0001))
+
+
 def test_windows_see_view_counts_not_page_rows(spark, sf0001):
     from trafficlens.plans.leaderboards import rank_hour
     plan = rank_hour(spark, sf0001)._jdf.queryExecution().executedPlan()

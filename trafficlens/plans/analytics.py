@@ -251,10 +251,9 @@ def approx_top_pages_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per snapshot file: rows, distinct lines, repeats, rejects, views and landing delay."""
+    # Copies of a line are equal in everything, so whole rows are counted: that needs no sort.
     table = read_table(spark, tables_dir, "pagecount_lines")
-    per_line = table.groupBy("file_name", "line_no").agg(
-        F.count(F.lit(1)).alias("_copies"), F.max("file_modified").alias("file_modified"),
-        F.max("value").alias("value"))
+    per_line = table.groupBy("file_name", "line_no", "file_modified", "value").agg(F.count(F.lit(1)).alias("_copies"))
     classified = classify_lines(per_line)
     accepted = F.col("reason").isNull()
     per_file = classified.groupBy("file_name").agg(

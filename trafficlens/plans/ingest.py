@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,10 +38,11 @@ LINES_TABLE_SCHEMA = T.StructType([
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
     T.StructField("value", T.StringType()), T.StructField("reason", T.StringType()), *_PERIODS[:3]])
-DAILY_SCHEMA = T.StructType([
+SHARES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("pagename", T.StringType()), T.StructField("projectcode", T.StringType()),
     *_PERIODS[:3], T.StructField("bytes", T.LongType()), T.StructField("pageviews", T.LongType())])
 
+DAILY_SCHEMA = T.StructType([field for field in SHARES_SCHEMA.fields if field.name != "file_name"])
 BOARD_SCHEMA = T.StructType([
     T.StructField("pagename", T.StringType()), T.StructField("projectcode", T.StringType()), *_PERIODS[:3],
     T.StructField("pageviews", T.LongType()), T.StructField("day_rank", T.IntegerType())])
@@ -66,28 +67,40 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path))
 
 
+def overwrite_days(rows: DataFrame, days: list[Row], path: str, schema: T.StructType) -> None:
+    """Store ``rows`` in place of the given ``days`` of the table at ``path``.
+
+    A day that is left without rows keeps one of nulls, since an overwrite skips
+    days without any.
+    """
+    columns = [f.name for f in schema.fields]
+    empty = rows.sparkSession.createDataFrame(
+        [tuple(day[c] if c in DAY_PARTITIONS else None for c in columns) for day in days], schema)
+    overwrite_partitions(materialize(rows.select(*columns).unionByName(empty)), path, DAY_PARTITIONS)
+
+
+def in_days(days: list[Row]) -> Column:
+    """True for rows of the given days, as a test that finds their partitions."""
+    return reduce(Column.__or__, (reduce(Column.__and__, (F.col(c).eqNullSafe(F.lit(day[c])) for c in DAY_PARTITIONS))
+                                  for day in days), F.lit(False))
+
+
 def replace_files(rows: DataFrame, files: DataFrame, path: str, schema: T.StructType) -> None:
     """Store ``rows`` in place of what the table at ``path`` holds of ``files``.
 
     ``files`` has ``file_name`` and the day that each file stamps; ``rows`` are
-    theirs.  Only those days are read and rewritten.  A day that is left
-    without rows keeps one of nulls, since an overwrite skips days without any.
+    theirs.  Only those days are read and rewritten.
     """
-    spark = rows.sparkSession
     columns = [f.name for f in schema.fields]
     # One row per touched calendar day: bounded by the span, not the data.
     days = files.select(*DAY_PARTITIONS).distinct().collect()
-    empty = spark.createDataFrame([tuple(day[c] if c in DAY_PARTITIONS else None for c in columns) for day in days],
-                                  schema)
-    kept = rows.select(*columns).unionByName(empty)
+    kept = rows.select(*columns)
     if folder_exists(path):
-        stored = spark.read.schema(schema).parquet(path).select(*columns)
-        touched = reduce(Column.__or__, (reduce(Column.__and__, (F.col(c).eqNullSafe(F.lit(day[c])) for c in DAY_PARTITIONS))
-                                         for day in days), F.lit(False))
-        others = stored.where(touched & F.col("file_name").isNotNull()).join(
+        stored = rows.sparkSession.read.schema(schema).parquet(path).select(*columns)
+        others = stored.where(in_days(days) & F.col("file_name").isNotNull()).join(
             files.select("file_name").distinct(), on="file_name", how="left_anti")
         kept = kept.unionByName(others)
-    overwrite_partitions(materialize(kept), path, DAY_PARTITIONS)
+    overwrite_days(kept, days, path, schema)
 
 
 def ingest_lines(lines: DataFrame, table_path: str, quarantine_path: str, files: DataFrame | None = None,
@@ -128,20 +141,30 @@ def ingest_hourly_files(spark: SparkSession, tables_dir: str, out: str | None =
     return read_lines_table(spark, f"{root}/lines")
 
 
-def merge_into_daily_rollup(lines: DataFrame, path: str) -> None:
+def merge_into_daily_rollup(lines: DataFrame, path: str, files: DataFrame | None = None) -> None:
     """Merge accepted lines (with their ``file_name``) into the daily rollup stored at ``path``.
 
-    The rollup is stored per snapshot file, so merging a file again replaces
-    its share instead of adding to it.  A file's lines come in one batch.
+    ``days`` holds the rollup, each page once a day.  What each snapshot file
+    adds to it stands beside it, in ``shares``, so that merging a file again
+    replaces its share; only the days of the merged files are then rebuilt.  A
+    file's lines come in one batch.  ``files`` names the files of the batch, if
+    some of them may have no accepted line.
     """
     shares = materialize(lines.groupBy("file_name", "pagename", "projectcode", *DAY_PARTITIONS).agg(
         F.max("bytes").alias("bytes"), F.sum("pageviews").alias("pageviews")))
-    replace_files(shares, shares.select("file_name", *DAY_PARTITIONS).distinct(), path, DAILY_SCHEMA)
+    brought = with_periods((shares if files is None else files).select("file_name").distinct())
+    brought = materialize(brought.select("file_name", *DAY_PARTITIONS).where(F.col("year").isNotNull()))
+    replace_files(shares, brought, f"{path}/shares", SHARES_SCHEMA)
+    days = brought.select(*DAY_PARTITIONS).distinct().collect()
+    stored = lines.sparkSession.read.schema(SHARES_SCHEMA).parquet(f"{path}/shares").where(
+        in_days(days) & F.col("file_name").isNotNull())
+    overwrite_days(rollup(stored, DAY), days, f"{path}/days", DAILY_SCHEMA)
 
 
 def read_daily_rollup(spark: SparkSession, path: str) -> DataFrame:
-    stored = spark.read.schema(DAILY_SCHEMA).parquet(path).where(F.col("file_name").isNotNull())
-    return rollup(stored, DAY).select(*DAILY_COLUMNS)
+    """The stored rollup as it is: nothing is added up again."""
+    stored = spark.read.schema(DAILY_SCHEMA).parquet(f"{path}/days")
+    return stored.where(F.col("pagename").isNotNull()).select(*DAILY_COLUMNS)
 
 
 def merge_late_files(spark: SparkSession, tables_dir: str, cutoff: str = LATE_CUTOFF,
@@ -151,7 +174,7 @@ def merge_late_files(spark: SparkSession, tables_dir: str, cutoff: str = LATE_CU
     unique = materialize(distinct_lines(read_table(spark, tables_dir, "pagecount_lines")))
     is_early = F.col("file_modified") < F.lit(cutoff).cast("timestamp_ntz")
     for batch in (unique.where(is_early), unique.where(~is_early)):
-        merge_into_daily_rollup(accepted_lines(batch, on_malformed="drop", keep=("file_name",)), path)
+        merge_into_daily_rollup(accepted_lines(batch, on_malformed="drop", keep=("file_name",)), path, batch)
     return read_daily_rollup(spark, path)
 
 
