@@ -164,17 +164,17 @@ def likely_repeated(batches: Iterable[pa.RecordBatch], length: int, bits: int, f
         kept = sketch.repeated(runs[distinct])[own]
         hashes, starts = window_hashes(words, bounds, length)
         hashes, starts = hashes[kept], starts[kept]
-        checks = window_hashes(mix(words), bounds, length)[0][kept]
+        checks = (window_hashes(mix(words), bounds, length)[0][kept] >> np.uint64(32)).astype(np.uint32)
         docs = np.searchsorted(bounds, starts, "right") - 1
         yield pa.RecordBatch.from_pydict({
-            "window": pa.array(hashes.view(np.int64)), "check": pa.array(checks.view(np.int64)), "doc_id": batch["doc_id"].take(pa.array(docs)),
+            "window": pa.array(hashes.view(np.int64)), "check": pa.array(checks.view(np.int32)), "doc_id": batch["doc_id"].take(pa.array(docs)),
             "start": pa.array((starts - bounds[docs]).astype(np.int32))})
 
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id`` and ``starts``: where the document's windows begin that occur elsewhere too.
 
-    Windows are the same if two 64-bit hashes of them are.
+    Windows are the same if two hashes of them are, of 64 and 32 bits.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
@@ -192,7 +192,7 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     same = ["window", "check"]
     # Finding these windows again for the join takes less than storing them would.
     likely = texts.mapInArrow(partial(likely_repeated, length=length, bits=bits, folder=folder),
-                              texts.select(*(F.lit(0).cast("long").alias(c) for c in same), "doc_id", F.lit(0).alias("start")).schema)
+                              texts.select(F.lit(0).cast("long").alias("window"), F.lit(0).alias("check"), "doc_id", F.lit(0).alias("start")).schema)
     # Stored before the join, so that a very common passage can be split over tasks there.
     repeated = materialize(likely.groupBy(*same).agg(F.count("*").alias("times")).filter("times > 1").select(*same))
     return likely.join(repeated, same).groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
