@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from trafficlens.llm import language_model, mixing, packing, quality_model, quality_rules, set_hash, warc
 from trafficlens.llm.batches import pack
+from trafficlens.llm.components import components
 from trafficlens.llm.near_copies import near_copies, near_pairs
 from trafficlens.llm.passages import cut_repeats, document_passages
 
@@ -137,6 +138,27 @@ def test_mixed_documents_keep_columns_of_any_name(spark, docs):
     assert max(Counter(row.doc_id for row in rows).values()) <= 2
 
 
+def test_stages_keep_texts_without_an_id_and_texts_that_share_one(spark, tmp_path):
+    rng = random.Random(8)                               # made-up texts, far from being copies of each other
+    texts = [" ".join(f"w{rng.randrange(9000)}" for _ in range(60)) for _ in range(6)]
+    rows = [(None, texts[0], "a"), (None, texts[1], "a"), (7, texts[2], "a"), (7, texts[3], "a"), (7, texts[3], "a"),
+            (8, texts[4], "a"), (9, texts[4].upper(), "a"), (10, None, "a")]
+    odd = spark.createDataFrame(rows, "doc_id long, text string, document string")
+    spark.createDataFrame([(8, 1)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert Counter(map(tuple, corpus_pipeline.keep_good_texts(spark, odd, str(tmp_path)).collect())) == Counter(rows)
+    once = corpus_pipeline.keep_one_of_near_copies(spark, odd, "").collect()
+    assert Counter(map(tuple, once)) == Counter(dict.fromkeys(rows, 1)) - Counter([rows[6]])
+    mixed = corpus_pipeline.mix_to_weights(spark, odd.withColumnRenamed("document", "source"), "").collect()
+    assert {(row.doc_id, row.text) for row in mixed} == {(i, text) for i, text, _ in rows if text}
+
+
+def test_components_of_a_star_and_a_chain(spark):
+    """One node with very many neighbours, and a chain, whose ends are far from each other."""
+    links = [(5, i) for i in range(100, 900)] + [(i, i + 1) for i in range(1000, 1060)] + [(3, 899)]
+    found = {row.node: row.component for row in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == {3: 3, 5: 3} | dict.fromkeys(range(100, 900), 3) | dict.fromkeys(range(1000, 1061), 1000)
+
+
 def test_language_model_is_a_distribution_and_prefers_known_order(spark, docs, empty):
     model = language_model.train(docs)
     rows = language_model.score_texts(docs, model).collect()

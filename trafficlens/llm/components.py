@@ -19,7 +19,8 @@ def _towards_least(edges: DataFrame, larger: bool) -> DataFrame:
         near = near.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     else:
         near = near.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = near.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+    # Stored before the join, so that the neighbours of one node can be split over tasks there.
+    least = materialize(near.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least")))
     joined = near.join(least, "a")
     if larger:
         moved = joined.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -38,7 +39,7 @@ def components(links: DataFrame) -> DataFrame:
     edges = materialize(links.select("a", "b").filter("a != b").distinct())
     before = None
     while True:
-        edges = materialize(_towards_least(_towards_least(edges, True), False))
+        edges = materialize(_towards_least(materialize(_towards_least(edges, True)), False))
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break

@@ -36,6 +36,8 @@ TOKENS_AT_A_TIME = 4_000_000
 #: Bytes of training text for each cell of the pair grid.
 BYTES_PER_CELL = 16 << 20
 HALF = np.uint64(32)
+#: Arrays that a scoring task keeps mapped, well below the usual limits on open files; others are mapped again.
+MOST_MAPPED = 4096
 
 
 def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -229,6 +231,8 @@ class Lookup:
 
     def _array(self, name: str, dtype: str) -> np.ndarray:
         if name not in self.arrays:
+            if len(self.arrays) >= MOST_MAPPED:
+                del self.arrays[next(iter(self.arrays))]
             try:
                 self.arrays[name] = mapped_array(self.model.folder, name, dtype)
             except FileNotFoundError:                   # no key of the training texts fell into this cell

@@ -82,6 +82,8 @@ def near_pairs(fingerprints: DataFrame, most_bits: int = 3) -> DataFrame:
 def near_copies(docs: DataFrame, shingle: int = 3, most_bits: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` (long) and ``component_id``: the least id among a document's near copies.
 
+    Ids may be of any type that has an order.
+
     Near copies of near copies belong together.  A document without any is its
     own component; all documents without words form one.
     """
@@ -90,7 +92,7 @@ def near_copies(docs: DataFrame, shingle: int = 3, most_bits: int = 3) -> DataFr
     linked = components(near_pairs(groups.select("fingerprint"), most_bits))
     rooted = materialize(groups.join(linked, groups["fingerprint"] == linked["node"], "left")
                          .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root")))
-    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    least = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
     return marked.join(rooted.join(least, "root").select("fingerprint", "component_id"), "fingerprint")
 
 

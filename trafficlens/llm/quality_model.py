@@ -28,7 +28,7 @@ FIT_ROWS = 20_000
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the statistics of each text, most of them per word; all are finite, also for empty texts."""
+    """``doc_id``, ``text_hash`` and the statistics of each text, most of them per word; all are finite, also for empty texts."""
     text = F.coalesce(F.col("text"), F.lit(""))
     counts = docs.select("doc_id", text.alias("text"), F.split(text, "\n").alias("lines"), let(
         words_of(text), lambda w: F.struct(F.size(w).alias("all"), F.size(F.array_distinct(w)).alias("distinct")))
@@ -51,7 +51,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "digits": per_word("[0-9]"),
         "non_ascii": per_word(r"[^\x00-\x7F]"),
     }
-    return counts.select("doc_id", *(values[name].cast("double").alias(name) for name in STATISTICS))
+    return counts.select("doc_id", F.xxhash64("text").alias("text_hash"), *(values[name].cast("double").alias(name) for name in STATISTICS))
 
 
 #: Statistic, whether its value must be above the threshold (else at most it), threshold.
@@ -113,14 +113,16 @@ def fit_rules(labelled: DataFrame, trees: int = 24, depth: int = 3, penalty: flo
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher is better) of each document, null and empty texts too.
+    """``doc_id``, ``text_hash`` and ``score`` (0 to 1, higher is better) of each document, null and empty texts too.
+
+    The hash tells apart different texts that share an id or have none.
 
     ``labels`` has ``doc_id`` and ``quality``; rows with a null in either are skipped.
     """
     statistics = materialize(text_statistics(docs))
     labelled = statistics.join(labels.filter("quality is not null").select("doc_id", F.col("quality").alias("label")),
                                "doc_id")
-    return statistics.select("doc_id", fit_rules(labelled).score().alias("score"))
+    return statistics.select("doc_id", "text_hash", fit_rules(labelled).score().alias("score"))
 
 
 def may_learn(doc_id: Column) -> Column:
