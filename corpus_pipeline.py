@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.llm.byte_pairs import VOCABULARY_FILE, encode_documents, read_ranks
@@ -24,24 +24,38 @@ from trafficlens.operators.materialize import materialize
 from trafficlens.tables import table_path
 
 
+def row_key(docs: DataFrame) -> Column:
+    """Tells documents apart, also different texts that share an id or have none."""
+    return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(F.coalesce(docs["text"], F.lit(""))).alias("text_hash"))
+
+
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each document's key as ``doc_id`` and its own columns, which may have any name, as ``document``."""
+    return docs.select(row_key(docs).alias("doc_id"), F.struct(*docs.columns).alias("document"))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a classifier, learned from the labelled ones, scores at a half or more.
 
-    A null text is judged as an empty one.  A document without an id goes.
+    A null text is judged as an empty one.
     """
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    good = score_quality(docs, labels).filter("score >= 0.5")
-    return docs.join(good, "doc_id", "left_semi")
+    good = score_quality(docs, labels).filter("score >= 0.5").select(F.struct("doc_id", "text_hash").alias("key"))
+    return docs.join(good, row_key(docs) == good["key"], "left_semi")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies; a repeated row stays once."""
-    first = near_copies(docs).filter("doc_id = component_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    keyed = docs.select(row_key(docs).alias("doc_id"), "text")
+    first = near_copies(keyed).filter("doc_id = component_id").select("doc_id")
+    return whole_rows(docs).join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("document.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without passages of 35 words or more that occur more than once.  Other text stays as it is."""
+    """All documents, without passages of 35 words or more that occur more than once.  Other text stays as it is.
+
+    Different texts need different ids here.  A text without an id keeps its passages.
+    """
     text = F.col("cut.kept_text")
     n_chars = F.when(F.col("cut.n_removed") > 0, F.char_length(text).cast("long")).otherwise(F.col("n_chars"))
     changed = {"text": text} | ({"n_chars": n_chars} if "n_chars" in docs.columns else {})
@@ -55,10 +69,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     if that is half of it or more.  Documents without words go.
     """
     copies = F.round(F.try_divide("taken", "size")).cast("int")
-    taken = mix_sources(docs).select("doc_id", copies.alias("_copies")).filter("_copies > 0").dropDuplicates(["doc_id"])
-    # The documents' own columns stay in a struct meanwhile, as they may have any name.
-    whole = docs.select("doc_id", F.struct(*docs.columns).alias("_document"))
-    return whole.join(taken, "doc_id").select("_document", F.explode(F.sequence(F.lit(1), "_copies"))).select("_document.*")
+    taken = (mix_sources(docs.select(row_key(docs).alias("doc_id"), "source", "text"))
+             .select("doc_id", copies.alias("copies")).filter("copies > 0").dropDuplicates(["doc_id"]))
+    return (whole_rows(docs).join(taken, "doc_id").select("document", F.explode(F.sequence(F.lit(1), "copies")))
+            .select("document.*"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from trafficlens.sources.lines import accepted_lines
 from trafficlens.streaming.access import AccessCountsStore, late_records, read_counts, start_access_stream
 from trafficlens.streaming.hourly import HourlyStore, apply_batch, read_hourly, read_leaderboard
 from trafficlens.streaming.hourly import start_hourly_stream
+from trafficlens.streaming.sessions import SessionStore, read_sessions, start_session_stream
 from trafficlens.tables import ACCESS_LOG, PAGECOUNT_LINES
 
 # Made-up snapshot lines for the test: two hours, a late file for the first
@@ -93,3 +94,23 @@ def test_access_stream_dedupes_and_counts_lateness(spark):
     assert got == {("en", "Foo"): (1, 100), ("de", "Bar"): (1, 0)}
     assert late_records(spark, store) == 1
     assert PAGECOUNT_LINES is not None
+
+
+def test_sessions_end_and_are_joined_by_a_late_request(spark):
+    """Requests are made up: times of one client, which arrive in three loads, the last with a repeated record."""
+    root = tempfile.mkdtemp()
+    landing, store = os.path.join(root, "landing"), SessionStore(os.path.join(root, "store"))
+
+    def load(name: str, *requests: tuple[str, str]) -> list[tuple]:
+        rows = [(f"2010-01-{ts}", f"2010-01-{received}", "cache1", "192.0.2.1", "GET", "/", 200, 1, None, None)
+                for ts, received in requests]
+        df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ACCESS_LOG.names))
+        df.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in ACCESS_LOG)).coalesce(1).write.parquet(
+            os.path.join(landing, name))
+        start_session_stream(spark, f"{landing}/*", store).awaitTermination()
+        return [(str(r.session_start)[8:16], str(r.session_end)[8:16], r.requests, r.late_requests, r.state)
+                for r in read_sessions(spark, store).orderBy("session_start").collect()]
+
+    assert load("a", ("01 23:20", "01 23:20"), ("01 23:40", "01 23:41")) == [("01 23:20", "01 23:40", 2, 0, "open")]
+    assert load("b", ("02 00:30", "02 00:30")) == [("01 23:20", "01 23:40", 2, 0, "ended"), ("02 00:30", "02 00:30", 1, 0, "open")]
+    assert load("c", ("02 00:05", "03 09:00"), ("01 23:20", "01 23:20")) == [("01 23:20", "02 00:30", 4, 1, "open")]

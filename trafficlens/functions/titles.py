@@ -62,14 +62,18 @@ def decode_utf8_title(c: Column) -> Column:
     return F.url_decode(F.regexp_replace(c, STRAY_PERCENT, "%25"))
 
 
+def fold_title(c: Column) -> Column:
+    """A decoded title in lower case, with one space for each run of anything but letters, marks and digits."""
+    return F.trim(F.regexp_replace(F.lower(c), r"[^\p{L}\p{M}\p{N}]+", " "))
+
+
 def clean_title_unicode(c: Column) -> Column:
     """A Unicode grouping key: decode, lower-case, keep letters/marks/digits.
 
     Every maximal run of other characters becomes one space; the ends are
     trimmed.  Applying it to its own output changes nothing.
     """
-    lowered = F.lower(decode_utf8_title(c))
-    return F.trim(F.regexp_replace(lowered, r"[^\p{L}\p{M}\p{N}]+", " "))
+    return fold_title(decode_utf8_title(c))
 
 
 def clean_title(c: Column, mode: str = "ascii") -> Column:

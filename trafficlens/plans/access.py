@@ -5,12 +5,13 @@ Each function takes ``(spark, tables_dir)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trafficlens.functions.periods import HOUR
 from trafficlens.operators.approx import distinct_estimate
 from trafficlens.operators.materialize import materialize
+from trafficlens.operators.sessions import same_half_hour, session_starts
 from trafficlens.plans.common import log_lines
 from trafficlens.session import scratch_path
 from trafficlens.sources import access_log as A
@@ -18,7 +19,6 @@ from trafficlens.sources.snapshots import write_snapshot_files
 from trafficlens.tables import read_table
 
 HEAVY_MIN_REQUESTS = 20
-SESSION_IDLE = "INTERVAL 30 MINUTES"
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,24 +74,6 @@ def approx_distinct_clients_hourly(spark: SparkSession, tables_dir: str) -> Data
                              extra_aggs=(F.count(F.lit(1)).alias("requests"),))
 
 
-def _session_starts(halves: DataFrame) -> DataFrame:
-    """The session that each half hour of a client belongs to, by its first request.
-
-    ``halves`` has ``client_ip, half_hour`` and the ``first`` and ``last`` request
-    in it.  Requests of one half hour of the clock are never 30 minutes apart,
-    so a session begins with the first request of a half hour.
-    """
-    in_order = Window.partitionBy("client_ip").orderBy("half_hour")
-    goes_on = F.col("first") < F.lag("last").over(in_order) + F.expr(SESSION_IDLE)
-    return halves.withColumn("start", F.when(~F.coalesce(goes_on, F.lit(False)), F.col("first"))).select(
-        F.col("client_ip").alias("_client"), F.col("half_hour").alias("_half_hour"),
-        F.last("start", ignorenulls=True).over(in_order).alias("session_start"))
-
-
-def _same_half_hour() -> Column:
-    return F.col("client_ip").eqNullSafe(F.col("_client")) & F.col("half_hour").eqNullSafe(F.col("_half_hour"))
-
-
 def page_view_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each client's requests grouped into sessions separated by 30 idle minutes or more.
 
@@ -106,7 +88,7 @@ def page_view_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
                          .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("requests")))
     halves = summed.groupBy("client_ip", "half_hour").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     views = F.when(F.col("page").isNotNull(), F.col("requests")).otherwise(0)
-    return summed.join(_session_starts(halves), _same_half_hour()).groupBy("client_ip", "session_start").agg(
+    return summed.join(session_starts(halves), same_half_hour()).groupBy("client_ip", "session_start").agg(
         F.max("last").alias("session_end"), F.sum("requests").alias("requests"),
         F.sum(views).alias("page_views"), F.count_distinct("page").alias("pages"))
 
@@ -130,7 +112,7 @@ def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     within = seen.where(F.col("page").isNotNull()).select(
         "client_ip", F.lag("page").over(in_half_hour).alias("from"), F.col("page").alias("to"))
     in_session = Window.partitionBy("client_ip", "session_start").orderBy("half_hour")
-    between = (halves.join(_session_starts(halves), _same_half_hour()).where(F.col("first_page").isNotNull())
+    between = (halves.join(session_starts(halves), same_half_hour()).where(F.col("first_page").isNotNull())
                .select("client_ip", F.lag("last_page").over(in_session).alias("from"), F.col("first_page").alias("to")))
     per_client = within.union(between).where(F.col("from") != F.col("to")).groupBy("from", "to", "client_ip").count()
     steps = materialize(per_client.groupBy("from", "to").agg(F.sum("count").alias("transitions"),

@@ -51,6 +51,21 @@ SELECT client_ip, min(ts) AS session_start, max(ts) AS session_end, count(*) AS
 FROM numbered GROUP BY client_ip, session
 """
 
+STREAM_SESSIONS_SQL = """
+WITH gaps AS (
+    SELECT *, lag(ts) OVER (PARTITION BY client_ip ORDER BY ts) AS before FROM (SELECT DISTINCT * FROM access_log)
+),
+numbered AS (
+    SELECT *, sum(CASE WHEN ts < before + INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
+              OVER (PARTITION BY client_ip ORDER BY ts) AS session
+    FROM gaps
+)
+SELECT client_ip, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests,
+       count(*) FILTER (received_at >= ts + INTERVAL 30 MINUTE) AS late_requests,
+       CASE WHEN max(ts) > (SELECT max(ts) FROM access_log) - INTERVAL 30 MINUTE THEN 'open' ELSE 'ended' END AS state
+FROM numbered GROUP BY client_ip, session
+"""
+
 PAGE_TRANSITIONS_SQL = rf"""
 WITH gaps AS (
     SELECT *, lag(ts) OVER (PARTITION BY client_ip ORDER BY ts) AS before FROM (SELECT DISTINCT * FROM access_log)
