@@ -104,16 +104,17 @@ def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     page = F.when(F.col("url").rlike(A.ARTICLE_URL), F.struct(*A.viewed_page()))
     seen = materialize(log.select("client_ip", "ts", A.half_hour_start(F.col("ts")).alias("half_hour"),
                                   page.alias("page")).distinct())
-    view = F.when(F.col("page").isNotNull(), F.struct("ts", "page"))
-    halves = materialize(seen.groupBy("client_ip", "half_hour").agg(
-        F.min("ts").alias("first"), F.max("ts").alias("last"),
-        F.min(view)["page"].alias("first_page"), F.max(view)["page"].alias("last_page")))
+    halves = seen.groupBy("client_ip", "half_hour").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
     in_half_hour = Window.partitionBy("client_ip", "half_hour").orderBy("ts", "page")
-    within = seen.where(F.col("page").isNotNull()).select(
-        "client_ip", F.lag("page").over(in_half_hour).alias("from"), F.col("page").alias("to"))
+    whole = in_half_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    views = materialize(seen.where(F.col("page").isNotNull()).select(
+        "client_ip", "half_hour", F.lag("page").over(in_half_hour).alias("from"), F.col("page").alias("to"),
+        F.last("page").over(whole).alias("last_page")))
+    within = views.select("client_ip", "from", "to")
     in_session = Window.partitionBy("client_ip", "session_start").orderBy("half_hour")
-    between = (halves.join(session_starts(halves), same_half_hour()).where(F.col("first_page").isNotNull())
-               .select("client_ip", F.lag("last_page").over(in_session).alias("from"), F.col("first_page").alias("to")))
+    # The first view of each half hour follows the last one of the half hour before.
+    between = (views.where(F.col("from").isNull()).join(session_starts(halves), same_half_hour())
+               .select("client_ip", F.lag("last_page").over(in_session).alias("from"), "to"))
     per_client = within.union(between).where(F.col("from") != F.col("to")).groupBy("from", "to", "client_ip").count()
     steps = materialize(per_client.groupBy("from", "to").agg(F.sum("count").alias("transitions"),
                                                              F.count(F.lit(1)).alias("clients")))
