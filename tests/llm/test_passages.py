@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from trafficlens.llm.hashing import word_hashes
-from trafficlens.llm.passages import SKETCH_ROWS, add_up, anchors, count_anchors, likely_repeated, window_hashes
+from trafficlens.llm.passages import SKETCH_ROWS, add_up, anchors, count_anchors, cut_repeats, likely_repeated, window_hashes
 
 
 def through(texts: list[str], length: int, bits: int, folder: str) -> tuple[int, set[tuple[int, int]]]:
@@ -47,3 +47,19 @@ def test_every_repeated_window_passes(tmp_path, length):
     repeated = {place for places in seen.values() if len(places) > 1 for place in places}
     _, found = through(texts, length, 20, str(tmp_path))
     assert repeated <= found and len(repeated) > 100
+
+
+def test_texts_without_an_id_or_with_a_shared_one_are_told_apart(spark):
+    """Made-up texts: a passage stands in three of five; the others, longer and shorter, must stay as they are."""
+    def text(start: int, count: int) -> str:
+        return " ".join(f"w{i}" for i in range(start, start + count))
+
+    passage = text(0, 40)
+    rows = [(7, f"{text(100, 50)} {passage}", text(100, 50) + " "), (7, text(200, 20), text(200, 20)), (7, text(300, 99), text(300, 99)),
+            (None, f"{passage}\n{text(400, 9)}", "\n" + text(400, 9)), (None, text(500, 60), text(500, 60)), (None, None, None),
+            (8, passage, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, starts string")
+    found = [(row.doc_id, row.text, row.cut.kept_text) for row in cut_repeats(docs).collect()]
+    assert sorted(found, key=str) == sorted(rows, key=str)
+    alone = docs.filter("doc_id = 8 or text like '%w400%'")                  # a single row without an id
+    assert {row.doc_id: row.cut.n_removed for row in cut_repeats(alone).collect()} == {8: 40, None: 40}

@@ -167,8 +167,8 @@ def likely_repeated(batches: Iterable[pa.RecordBatch], length: int, bits: int, f
         checks = (window_hashes(mix(words), bounds, length)[0][kept] >> np.uint64(32)).astype(np.uint32)
         docs = np.searchsorted(bounds, starts, "right") - 1
         yield pa.RecordBatch.from_pydict({
-            "window": pa.array(hashes.view(np.int64)), "check": pa.array(checks.view(np.int32)), "doc_id": batch["doc_id"].take(pa.array(docs)),
-            "start": pa.array((starts - bounds[docs]).astype(np.int32))})
+            "window": pa.array(hashes.view(np.int64)), "check": pa.array(checks.view(np.int32)),
+            "doc_id": batch["doc_id"].take(pa.array(docs)), "start": pa.array((starts - bounds[docs]).astype(np.int32))})
 
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
@@ -191,8 +191,8 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
         return texts.select("doc_id", F.array(F.lit(0)).alias("starts")).filter("false")
     same = ["window", "check"]
     # Finding these windows again for the join takes less than storing them would.
-    likely = texts.mapInArrow(partial(likely_repeated, length=length, bits=bits, folder=folder),
-                              texts.select(F.lit(0).cast("long").alias("window"), F.lit(0).alias("check"), "doc_id", F.lit(0).alias("start")).schema)
+    columns = texts.select(F.lit(0).cast("long").alias("window"), F.lit(0).alias("check"), "doc_id", F.lit(0).alias("start"))
+    likely = texts.mapInArrow(partial(likely_repeated, length=length, bits=bits, folder=folder), columns.schema)
     # Stored before the join, so that a very common passage can be split over tasks there.
     repeated = materialize(likely.groupBy(*same).agg(F.count("*").alias("times")).filter("times > 1").select(*same))
     return likely.join(repeated, same).groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
@@ -241,19 +241,27 @@ def without_windows(text: Column, starts: Column, length: int) -> Column:
     return cut.asNondeterministic()(text, F.coalesce(starts, F.array().cast("array<int>")))
 
 
+def document_key(docs: DataFrame) -> Column:
+    """``doc_id``, with a hash of the text beside it if any rows share an id or have none."""
+    shared = docs.groupBy("doc_id").count().filter("count > 1")
+    return docs["doc_id"] if shared.isEmpty() else F.struct(
+        docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
+
+
 def cut_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     """``docs`` with column ``cut``: n_words, n_removed and kept_text, the text without its repeated passages.
 
     A passage goes from its first word to its last; the white space around it
     and all other text stay as they are.  Exact copies of a text of at least
     ``length`` words lose all of them, as each copy repeats the others.  Null,
-    blank and shorter texts keep what they have.  ``doc_id`` names a document:
-    rows that share one should be equal, and all of them stay.
+    blank and shorter texts keep what they have.  Every row is a document of its
+    own, also if it has no id or shares one.
     """
-    repeated = repeated_windows(docs, length).select(F.col("doc_id").alias("_doc_id"), F.col("starts").alias("_starts"))
-    marked = docs.join(repeated, docs["doc_id"] == F.col("_doc_id"), "left")
+    key = document_key(docs)
+    repeated = repeated_windows(docs.select(key.alias("doc_id"), "text"), length)
+    marked = docs.join(repeated, key.eqNullSafe(repeated["doc_id"]), "left")
     return marked.select(*(docs[c] for c in docs.columns if c != "cut"),
-                         without_windows(docs["text"], F.col("_starts"), length).alias("cut"))
+                         without_windows(docs["text"], repeated["starts"], length).alias("cut"))
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
