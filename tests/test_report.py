@@ -67,3 +67,12 @@ def test_command_line_report(spark):
     dest = os.path.join(tempfile.mkdtemp(), "out")
     cli_main(["report", "--src", _folder({"notes.txt": ["not a snapshot"]}), "--dest", dest, "--drop-malformed"])
     assert sorted(os.listdir(dest)) == ["daily", "hourly", "monthly", "yearly"]
+
+
+def test_unicode_titles_keep_rows_of_their_own(spark):
+    dest = os.path.join(tempfile.mkdtemp(), "out")
+    src = _folder({"pagecounts-20091231-220000.gz": ["ja %E3%83%A2 5 50", "ja %E3%83%A1 1 10"]})
+    boards = top_pages_report(spark, src, dest, stop_words=[], mode="unicode")
+    yearly = {(r.pagename, r.projectcode): (r.pageviews, r.year_rank) for r in boards["year"].where("year = '2009'").collect()}
+    assert yearly == {("main page", "en"): (50, 1), ("メ", "ja"): (41, 2), ("hauptseite", "de"): (9, 3),
+                      ("foo", "en"): (7, 4), ("モ", "ja"): (5, 5)}

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 
 import pytest
 
-from trafficlens.plans import models, text
+from trafficlens.plans import exports, models, text
 from trafficlens.tables import PAGECOUNT_LINES
 
 
@@ -40,6 +41,23 @@ def test_terms_are_counted_per_hourly_row_and_weighted_by_all_rows(spark, titles
         row[:3] for row in rows)
 
 
+def test_exported_features_are_json_per_leaderboard_row(spark, titles, tmp_path):
+    river, stone = math.log(5 / 4), math.log(5 / 2)
+    rows = exports.export_hourly_features(spark, titles, f"{tmp_path}/hourly").collect()
+    found = {(row.hour, row.hour_rank): row for row in rows}
+    assert len(rows) == 4 and {key: row.pageviews for key, row in found.items()} == {
+        ("00", "1"): "8", ("00", "2"): "7", ("00", "3"): "5", ("01", "1"): "6"}
+    blank, long_title, short = found["00", "1"], found["00", "2"], found["00", "3"]
+    assert [json.loads(blank[name]) for name in ("rawTokens", "tokens", "rawFeatures", "features")] == [[], [], {}, {}]
+    assert json.loads(long_title.rawTokens) == ["the", "river", "stone", "river"]
+    assert json.loads(long_title.tokens) == ["river", "stone", "river"]
+    (bucket, count), = json.loads(short.rawFeatures).items()
+    counts, weights = json.loads(long_title.rawFeatures), json.loads(long_title.features)
+    assert count == 1 and counts.pop(bucket) == 2 and list(counts.values()) == [1]
+    assert weights.pop(bucket) == pytest.approx(2 * river) and list(weights.values()) == [pytest.approx(stone)]
+    assert json.loads(short.features) == {bucket: pytest.approx(river)}
+
+
 def test_titles_without_words_keep_their_rows(spark, titles):
     clusters = {r.pagename: r.cluster for r in models.title_clusters(spark, titles, k=2).collect()}
     topics = {r.pagename: r.top_topic for r in models.title_topics(spark, titles, k=2).collect()}
