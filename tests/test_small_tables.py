@@ -41,6 +41,11 @@ def test_terms_are_counted_per_hourly_row_and_weighted_by_all_rows(spark, titles
         row[:3] for row in rows)
 
 
+def test_a_title_counts_once_for_each_of_its_terms(spark, titles):
+    rows = [(r.year, r.month, r.token, r.pageviews, r.pages, r.term_rank) for r in text.top_terms_month(spark, titles).collect()]
+    assert sorted(rows) == [("2010", "01", "river", 18, 2, 1), ("2010", "01", "stone", 7, 1, 2)]
+
+
 def test_exported_features_are_json_per_leaderboard_row(spark, titles, tmp_path):
     river, stone = math.log(5 / 4), math.log(5 / 2)
     rows = exports.export_hourly_features(spark, titles, f"{tmp_path}/hourly").collect()
