@@ -9,9 +9,11 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from trafficlens.llm import search as engine
 from trafficlens.llm.search import Queries, search
+from trafficlens.operators.materialize import materialize
 
 VOCABULARY = [f"word{i}" for i in range(300)] + ["The", "the", "früh", "a_b"]
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -74,3 +76,18 @@ def test_empty_tables(spark):
     assert search(docs.filter("false"), queries).collect() == []
     assert search(docs, queries.filter("false")).collect() == []
     assert [row.doc_id for row in search(docs, queries).collect()] == [1]
+
+
+def test_files_of_the_index_hold_few_segments(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(engine, "materialize", lambda *args: stored.append(materialize(*args)) or stored[-1])
+    # One document at a time makes each a segment of its own.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        docs = spark.createDataFrame([(i, f"word{i} rare") for i in range(40)], "doc_id long, text string").coalesce(1)
+        search(docs, spark.createDataFrame([("a", "rare")], "item_id string, text string")).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    index = next(table for table in stored if "entries" in table.columns)
+    files = index.groupBy(F.input_file_name()).count().collect()
+    assert sum(row["count"] for row in files) == 40 and max(row["count"] for row in files) <= 8

@@ -27,6 +27,8 @@ from trafficlens.operators.materialize import materialize
 from trafficlens.tables import table_path
 
 SEGMENT_BYTES = 4 << 20
+#: A file's segments are in memory together when it is written or read.
+SEGMENTS_PER_FILE = 8
 #: Terms of queries that are searched together.
 TERMS_PER_BLOCK = 20_000
 #: Documents of a block of postings.
@@ -170,7 +172,7 @@ def search(docs: DataFrame, queries: DataFrame, top: int = 10) -> DataFrame:
     asked = materialize(asked.mapInArrow(query_terms, schema).distinct())
     index = materialize(docs.select("doc_id", "text").mapInArrow(
         index_segments, "doc_ids array<long>, sizes array<long>, terms array<long>, found_in array<long>, "
-                        "distinct array<long>, entries binary"))
+                        "distinct array<long>, entries binary"), SEGMENTS_PER_FILE)
     sizes = index.select(F.explode("sizes").alias("size"))
     total, words = sizes.agg(F.count_if(F.col("size") > 0), F.coalesce(F.sum("size"), F.lit(0))).first()
     terms = asked.select("term").distinct()
