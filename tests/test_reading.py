@@ -78,6 +78,14 @@ def test_clients_get_unread_pages_to_their_taste(spark):
     assert recommend(choices.where("false")).collect() == []
 
 
+def test_item_vectors_stay_with_the_tasks(spark, monkeypatch):
+    """Made-up readers; fetching a whole table fails."""
+    monkeypatch.setattr(type(spark.range(1)), "toPandas", None)
+    choices = spark.createDataFrame([(f"client{i}", f"page{(i + k) % 9}", 1) for i in range(20) for k in range(4)],
+                                    "client string, item string, times long")
+    assert len(recommend(choices, top=2, rank=2).collect()) == 40
+
+
 def test_every_reader_gets_recommendations(spark, sf0001):
     rows = readers.recommend_pages(spark, sf0001).collect()
     assert len(rows) > 100 and {row.page_rank for row in rows} == set(range(1, 11))
