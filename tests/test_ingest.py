@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from trafficlens.operators.materialize import materialize
 from trafficlens.plans import ingest
 from trafficlens.plans.leaderboards import rollup_day
 from trafficlens.plans.lines import quarantine_malformed_lines
@@ -86,3 +87,20 @@ def test_snapshot_writer_refuses_an_existing_folder(spark):
     with pytest.raises(FileExistsError):
         write_snapshot_files(rows, folder)
     assert sorted(os.listdir(folder)) == before
+
+
+def count_stored(monkeypatch) -> list[list[str]]:
+    """The columns of each table that is stored for a while from now on."""
+    stored: list = []
+    monkeypatch.setattr(ingest, "materialize", lambda rows: stored.append(rows.columns) or materialize(rows))
+    return stored
+
+
+def test_first_load_stores_its_lines_aside_once(spark, tmp_path, monkeypatch):
+    stored = count_stored(monkeypatch)
+    # A made-up file.
+    lines = spark.createDataFrame([("pagecounts-20100101-000000.gz", None, 1, "en A 5 1")],
+                                  "file_name string, file_modified timestamp_ntz, line_no bigint, value string")
+    ingest.ingest_lines(lines, f"{tmp_path}/lines", f"{tmp_path}/quarantine")
+    assert ingest.read_lines_table(spark, f"{tmp_path}/lines").count() == 1
+    assert sum("line_no" in columns for columns in stored) == 1

@@ -68,7 +68,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
 
 
 def overwrite_days(rows: DataFrame, days: list[Row], path: str, schema: T.StructType) -> None:
-    """Store ``rows`` in place of the given ``days`` of the table at ``path``.
+    """Store ``rows``, which are not read from ``path``, in place of the given ``days`` of the table there.
 
     A day that is left without rows keeps one of nulls, since an overwrite skips
     days without any.
@@ -76,7 +76,7 @@ def overwrite_days(rows: DataFrame, days: list[Row], path: str, schema: T.Struct
     columns = [f.name for f in schema.fields]
     empty = rows.sparkSession.createDataFrame(
         [tuple(day[c] if c in DAY_PARTITIONS else None for c in columns) for day in days], schema)
-    overwrite_partitions(materialize(rows.select(*columns).unionByName(empty)), path, DAY_PARTITIONS)
+    overwrite_partitions(rows.select(*columns).unionByName(empty), path, DAY_PARTITIONS)
 
 
 def in_days(days: list[Row]) -> Column:
@@ -89,7 +89,8 @@ def replace_files(rows: DataFrame, files: DataFrame, path: str, schema: T.Struct
     """Store ``rows`` in place of what the table at ``path`` holds of ``files``.
 
     ``files`` has ``file_name`` and the day that each file stamps; ``rows`` are
-    theirs.  Only those days are read and rewritten.
+    theirs.  Only those days are read and rewritten.  What stays of them is kept
+    aside meanwhile, since a table can't be read while it is overwritten.
     """
     columns = [f.name for f in schema.fields]
     # One row per touched calendar day: bounded by the span, not the data.
@@ -99,7 +100,7 @@ def replace_files(rows: DataFrame, files: DataFrame, path: str, schema: T.Struct
         stored = rows.sparkSession.read.schema(schema).parquet(path).select(*columns)
         others = stored.where(in_days(days) & F.col("file_name").isNotNull()).join(
             files.select("file_name").distinct(), on="file_name", how="left_anti")
-        kept = kept.unionByName(others)
+        kept = kept.unionByName(materialize(others))
     overwrite_days(kept, days, path, schema)
 
 
