@@ -104,3 +104,11 @@ def test_first_load_stores_its_lines_aside_once(spark, tmp_path, monkeypatch):
     ingest.ingest_lines(lines, f"{tmp_path}/lines", f"{tmp_path}/quarantine")
     assert ingest.read_lines_table(spark, f"{tmp_path}/lines").count() == 1
     assert sum("line_no" in columns for columns in stored) == 1
+
+
+def test_archive_removes_repeated_lines_once(spark, tmp_path, monkeypatch):
+    stored = count_stored(monkeypatch)
+    # A made-up file.
+    lines = spark.createDataFrame([("pagecounts-20100101-000000.gz", 1, "en A 5 1")], "file_name string, line_no bigint, value string")
+    archive = ingest.archive_lines(accepted_lines(lines, on_malformed="drop"), f"{tmp_path}/archive")
+    assert [row.hourly_views for row in archive.collect()] == ["00:5"] and len(stored) == 1

@@ -186,6 +186,7 @@ def archive_lines(lines: DataFrame, path: str) -> DataFrame:
     folder, compressed and partitioned by day.  It is read back, and views that
     differ from those of the lines are an error.
     """
+    lines = materialize(lines)
     page = ["projectcode", "pagename"]
     hourly = lines.groupBy(*page, *HOUR.period_cols).agg(F.sum("pageviews").alias("pageviews"),
                                                          F.max("bytes").alias("bytes"))
