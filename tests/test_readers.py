@@ -10,7 +10,9 @@ import numpy as np
 import pytest
 
 from oracle import duck
+from trafficlens.operators import importance
 from trafficlens.operators.importance import page_importance
+from trafficlens.operators.materialize import materialize
 from trafficlens.operators.similar import similar_titles, unit_vectors
 from trafficlens.plans import readers
 from trafficlens.plans.readers_sql import EXACT_RETURNING_CLIENTS_SQL
@@ -37,6 +39,15 @@ def test_importance_solves_the_readers_rules(spark):
     assert page_importance(pages.filter("false"), links.filter("false")).collect() == []
 
 
+def test_titles_stay_out_of_the_iterations(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(importance, "materialize", lambda rows: stored.append(rows.schema.simpleString()) or materialize(rows))
+    links = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0)], "from string, to string, share double")
+    found = page_importance(spark.createDataFrame([("a", 1), ("b", 1)], "page string, views long"), links).collect()
+    assert {row.page: round(row.importance, 3) for row in found} == {"a": 0.5, "b": 0.5}
+    assert len(stored) > 2 and sum("string" in schema for schema in stored) == 1
+
+
 def test_importance_covers_every_viewed_page(spark, sf0001):
     rows = readers.page_importance(spark, sf0001).collect()
     assert sum(row.importance for row in rows) == pytest.approx(1)
