@@ -10,7 +10,9 @@ from math import prod
 import numpy as np
 import pytest
 
+from trafficlens.operators import itemsets
 from trafficlens.operators.itemsets import frequent_sets
+from trafficlens.operators.materialize import materialize
 from trafficlens.operators.recommend import best_items, numbered, recommend
 from trafficlens.plans import readers
 
@@ -28,6 +30,14 @@ def test_frequent_sets_equal_all_combinations(spark):
     assert frequent_sets(rows.where("false")).collect() == []
 
 
+def test_sets_are_counted_by_number(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(itemsets, "materialize", lambda rows: stored.append(rows.schema.simpleString()) or materialize(rows))
+    rows = spark.createDataFrame([(i, item) for i in range(3) for item in "cab"], "basket int, item string")
+    assert ["a", "b", "c"] in [row["items"] for row in frequent_sets(rows).collect()]
+    assert len(stored) == 4 and sum("string" in schema for schema in stored) == 2
+
+
 def test_pages_read_together_leave_out_crawlers(spark, tmp_path):
     """Made-up requests: two readers share two pages; two crawlers fetch the same 60."""
     def requests(client, pages):
