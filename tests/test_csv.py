@@ -8,6 +8,7 @@ import tempfile
 import pytest
 
 from trafficlens.functions.periods import MONTH
+from trafficlens.sources import csv
 from trafficlens.sources.csv import read_csv_text, read_leaderboard, write_leaderboard
 
 # Leaderboard rows made up for the test: a blank title, a real 'main page',
@@ -52,3 +53,20 @@ def test_byte_order_mark_is_skipped(spark):
         dst.write(b"\xef\xbb\xbf" + src.read())
     back = read_leaderboard(spark, bom_dir, MONTH)
     assert sorted(back.collect(), key=str) == sorted(board.collect(), key=str)
+
+
+def test_tasks_share_the_sorting_and_encoding_of_a_single_file(spark, monkeypatch):
+    parts = os.path.join(tempfile.mkdtemp(), "parts")
+    monkeypatch.setattr(csv, "scratch_path", lambda *_: parts)
+    out = os.path.join(tempfile.mkdtemp(), "monthly")
+    pages = [(f"page {i:04d}", "en", "2010", "01", i, 5000 - i, i + 1) for i in range(2000)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_leaderboard(spark.createDataFrame(pages[::-1], SCHEMA), out, MONTH)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len([name for name in os.listdir(parts) if name.startswith("part-")]) > 1
+    assert len(os.listdir(out)) == 1
+    header = "pagename,projectcode,year,month,bytes,pageviews,month_rank\n"
+    with open(os.path.join(out, os.listdir(out)[0]), encoding="utf-8") as file:
+        assert file.read() == header + "".join(f'{",".join(map(str, page))}\n' for page in pages)

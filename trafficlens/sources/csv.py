@@ -6,15 +6,25 @@ two stay apart on the way back; period columns are strings, so zero padding
 doubled quotes.  Reading declares the schema instead of inferring it (which
 would turn ``01`` into ``1``), and a UTF-8 byte-order mark before the header
 is skipped with the header line.
+
+A folder's single file can be large: ties are never cut from a leaderboard.
+Tasks therefore sort and encode its rows in parallel, as compressed parts in the
+shared checkpoint folder, and one last task only joins their bytes.
 """
 
 from __future__ import annotations
 
+import shutil
+import uuid
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from trafficlens.functions.periods import Grain, grain
-from trafficlens.sources.snapshots import folder_exists
+from trafficlens.session import scratch_path
+from trafficlens.sources.snapshots import folder_exists, open_folder, qualified_path
 
 NULL_TOKEN = "\\N"
 
@@ -45,21 +55,49 @@ def folder_paths_exist(paths: list[str]) -> list[str]:
     return [p for p in paths if folder_exists(p)]
 
 
+def _joined(parts: str, folder: str, header: str):
+    """A task that joins the compressed parts, in the order of their names, to one file with a header."""
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow.fs import FileSelector
+
+        for batch in batches:
+            source, root = open_folder(parts)
+            names = sorted(f.path for f in source.get_file_info(FileSelector(root)) if f.base_name.startswith("part-"))
+            target, out = open_folder(folder)
+            target.create_dir(out, recursive=True)
+            name = f"part-00000-{uuid.uuid4()}.csv"
+            with target.open_output_stream(f"{out}/.{name}.tmp") as stream:
+                stream.write(header.encode("utf-8"))
+                for part in names:
+                    with source.open_input_stream(part, compression="gzip") as rows:
+                        shutil.copyfileobj(rows, stream, 1 << 22)
+            target.move(f"{out}/.{name}.tmp", f"{out}/{name}")
+            yield batch
+
+    return join
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = True,
               sort_by: list[str] | None = None) -> None:
     """Write ``df`` as CSV with a header into a new folder ``path``.
 
-    With ``single_file`` the rows go through one final task (``repartition(1)``
-    after all upstream work, so ranking and aggregation stay parallel).  An
-    existing folder is an error and is left untouched.
+    With ``single_file`` the folder gets one file, sorted as a whole; otherwise
+    each task writes and sorts a file of its own.  An existing folder is an
+    error and is left untouched.
     """
-    out = df.repartition(1) if single_file else df
-    if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
-    writer = out.write.mode("errorifexists")
-    for key, value in CSV_WRITE_OPTIONS.items():
-        writer = writer.option(key, value)
-    writer.csv(path)
+    spark = df.sparkSession
+    if not single_file:
+        out = df.sortWithinPartitions(*sort_by) if sort_by else df
+        out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+        return
+    if folder_exists(path):
+        raise FileExistsError(f"output folder already exists: {path}")
+    parts = scratch_path(spark, "csv-parts")
+    rows = df.sort(*sort_by) if sort_by else df
+    rows.write.options(**CSV_WRITE_OPTIONS | {"header": "false", "compression": "gzip"}).csv(parts)
+    names = [f'"{c.replace('"', '""')}"' if set(c) & set(',"\r\n') else c for c in df.columns]
+    join = _joined(qualified_path(parts), qualified_path(path), ",".join(names) + "\n")
+    spark.range(1).coalesce(1).mapInPandas(join, "id long").collect()
 
 
 def leaderboard_schema(g: Grain | str, extra: list[T.StructField] | None = None) -> T.StructType:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 SUMMARY_SCHEMA = "file_name string, lines long"
 
 
-def _filesystem(folder: str):
+def open_folder(folder: str):
     """The file system of a path that Spark can write to, for use inside tasks."""
     from pyarrow import fs
 
@@ -42,9 +42,16 @@ def folder_exists(folder: str) -> bool:
     return path.getFileSystem(context._jsc.hadoopConfiguration()).exists(path)
 
 
+def qualified_path(folder: str) -> str:
+    """A path with its scheme and all its folders, as tasks need it."""
+    context = SparkSession.active().sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def _writer(folder: str, name_col: str, value_col: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, root = _filesystem(folder)
+        filesystem, root = open_folder(folder)
         filesystem.create_dir(root, recursive=True)
         names, counts = [], []
         current, stream, temp, count = None, None, None, 0
