@@ -49,6 +49,15 @@ def test_merging_a_batch_twice_equals_merging_it_once(spark):
     assert [(r.pageviews, r.bytes) for r in ingest.read_daily_rollup(spark, path).collect()] == [(7, 20)]
 
 
+def test_a_first_batch_with_named_files_is_not_stored_aside(spark, monkeypatch):
+    path, aside = f"{tempfile.mkdtemp()}/daily", []
+    monkeypatch.setattr(ingest, "materialize", lambda df: aside.append(df.columns) or df)
+    batch = lines(spark, (0, 1, "en A 3 10"), (1, 1, "en bad"))
+    ingest.merge_into_daily_rollup(accepted_lines(batch, on_malformed="drop", keep=("file_name",)), path, batch)
+    assert aside == [["file_name", "year", "month", "day"]]
+    assert [(r.pageviews, r.bytes) for r in ingest.read_daily_rollup(spark, path).collect()] == [(3, 10)]
+
+
 def test_stream_counts_lines_that_land_days_late_and_repeats_once(spark):
     root = tempfile.mkdtemp()
     store = hourly.HourlyStore(f"{root}/store")

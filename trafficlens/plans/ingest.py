@@ -151,8 +151,10 @@ def merge_into_daily_rollup(lines: DataFrame, path: str, files: DataFrame | None
     file's lines come in one batch.  ``files`` names the files of the batch, if
     some of them may have no accepted line.
     """
-    shares = materialize(lines.groupBy("file_name", "pagename", "projectcode", *DAY_PARTITIONS).agg(
-        F.max("bytes").alias("bytes"), F.sum("pageviews").alias("pageviews")))
+    shares = lines.groupBy("file_name", "pagename", "projectcode", *DAY_PARTITIONS).agg(
+        F.max("bytes").alias("bytes"), F.sum("pageviews").alias("pageviews"))
+    if files is None:
+        shares = materialize(shares)
     brought = with_periods((shares if files is None else files).select("file_name").distinct())
     brought = materialize(brought.select("file_name", *DAY_PARTITIONS).where(F.col("year").isNotNull()))
     replace_files(shares, brought, f"{path}/shares", SHARES_SCHEMA)
@@ -172,10 +174,10 @@ def merge_late_files(spark: SparkSession, tables_dir: str, cutoff: str = LATE_CU
                      out: str | None = None) -> DataFrame:
     """Store the daily rollup of files landed before ``cutoff``, then merge in the later ones."""
     path = out or scratch_path(spark, "daily")
-    unique = materialize(distinct_lines(read_table(spark, tables_dir, "pagecount_lines")))
+    lines = read_table(spark, tables_dir, "pagecount_lines")
     is_early = F.col("file_modified") < F.lit(cutoff).cast("timestamp_ntz")
-    for batch in (unique.where(is_early), unique.where(~is_early)):
-        merge_into_daily_rollup(accepted_lines(batch, on_malformed="drop", keep=("file_name",)), path, batch)
+    for batch in (lines.where(is_early), lines.where(~is_early)):
+        merge_into_daily_rollup(accepted_lines(distinct_lines(batch), on_malformed="drop", keep=("file_name",)), path, batch)
     return read_daily_rollup(spark, path)
 
 
