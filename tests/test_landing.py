@@ -125,6 +125,21 @@ def test_a_corrected_file_without_lines_leaves_nothing_behind(spark, tmp_path):
         assert ingest.read_quarantine(spark, quarantine).count() == 0
 
 
+def test_a_load_rewrites_only_the_loads_whose_files_come_again(spark, tmp_path, monkeypatch):
+    table, quarantine = tmp_path / "lines", str(tmp_path / "quarantine")
+    aside = []
+    monkeypatch.setattr(ingest, "materialize", lambda df: aside.append(df.columns) or df)
+    ingest.ingest_lines(lines(spark, (0, 1, "en A 1 10"), (0, 2, "en bad")), str(table), quarantine, load=1)
+    first = set(table.rglob("*.parquet"))
+    ingest.ingest_lines(lines(spark, (1, 1, "en B 2 10"), (2, 1, "en C 3 10")), str(table), quarantine, load=2)
+    ingest.ingest_lines(lines(spark, (1, 1, "en D 4 10")), str(table), quarantine, load=3)
+    assert first and first <= set(table.rglob("*.parquet"))
+    assert not any("pagename" in columns for columns in aside)
+    stored = ingest.read_lines_table(spark, str(table), ["hour", "pagename", "load"])
+    assert sorted(tuple(row) for row in stored.collect()) == [("00", "A", 1), ("01", "D", 3), ("02", "C", 2)]
+    assert ingest.read_quarantine(spark, quarantine).count() == 1
+
+
 def test_published_boards_end_up_final(spark, sf0001, tmp_path):
     path = str(tmp_path / "boards")
     changes = ingest.leaderboard_corrections_day(spark, sf0001, out=path)

@@ -56,27 +56,32 @@ DAILY_COLUMNS = ["pagename", "projectcode", *DAY.period_cols, "bytes", "pageview
 DAY_PARTITIONS = list(DAY.period_cols)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], kept: DataFrame | None = None) -> None:
     """Replace exactly the partitions ``df`` has rows for; leave the others untouched.
 
     Rows are rebalanced by the partition columns first, so each partition is
     written by few tasks (few files) while adaptive execution still splits a
-    partition that holds a skewed share of the rows.
+    partition that holds a skewed share of the rows.  ``kept`` are rows of the same
+    table that stay in those partitions.  They lie together already, so they are
+    not shuffled, and they may be read from ``path``: Spark moves the new
+    partitions there once all of them are written.
     """
-    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path))
+    rows = df.hint("rebalance", *partition_cols)
+    (rows if kept is None else rows.unionByName(kept)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
 
 
-def overwrite_days(rows: DataFrame, days: list[Row], path: str, schema: T.StructType) -> None:
-    """Store ``rows``, which are not read from ``path``, in place of the given ``days`` of the table there.
+def overwrite_days(rows: DataFrame, days: list[Row], path: str, schema: T.StructType,
+                   partitions: list[str] = DAY_PARTITIONS, kept: DataFrame | None = None) -> None:
+    """Store ``rows``, and those ``kept`` of the table at ``path``, in place of the given ``days`` there.
 
-    A day that is left without rows keeps one of nulls, since an overwrite skips
-    days without any.
+    ``partitions`` may divide the days further.  A partition that is left without
+    rows keeps one of nulls, since an overwrite skips partitions without any.
     """
     columns = [f.name for f in schema.fields]
     empty = rows.sparkSession.createDataFrame(
-        [tuple(day[c] if c in DAY_PARTITIONS else None for c in columns) for day in days], schema)
-    overwrite_partitions(rows.select(*columns).unionByName(empty), path, DAY_PARTITIONS)
+        [tuple(day[c] if c in partitions else None for c in columns) for day in days], schema)
+    overwrite_partitions(rows.select(*columns).unionByName(empty), path, partitions, kept)
 
 
 def in_days(days: list[Row]) -> Column:
@@ -85,23 +90,30 @@ def in_days(days: list[Row]) -> Column:
                                   for day in days), F.lit(False))
 
 
-def replace_files(rows: DataFrame, files: DataFrame, path: str, schema: T.StructType) -> None:
+def replace_files(rows: DataFrame, files: DataFrame, path: str, schema: T.StructType,
+                  partitions: list[str] = DAY_PARTITIONS) -> None:
     """Store ``rows`` in place of what the table at ``path`` holds of ``files``.
 
-    ``files`` has ``file_name`` and the day that each file stamps; ``rows`` are
-    theirs.  Only those days are read and rewritten.  What stays of them is kept
-    aside meanwhile, since a table can't be read while it is overwritten.
+    ``files`` has ``file_name`` and the ``partitions`` that each file's rows go to,
+    its day first; ``rows`` are theirs.  Only those partitions are read and
+    rewritten, and those of the same days that hold an earlier version of a file.
     """
     columns = [f.name for f in schema.fields]
-    # One row per touched calendar day: bounded by the span, not the data.
-    days = files.select(*DAY_PARTITIONS).distinct().collect()
-    kept = rows.select(*columns)
+    # One row per touched calendar day, and per load within it: bounded by the span, not the data.
+    touched = files.select(*partitions).distinct().collect()
+    kept = None
     if folder_exists(path):
-        stored = rows.sparkSession.read.schema(schema).parquet(path).select(*columns)
-        others = stored.where(in_days(days) & F.col("file_name").isNotNull()).join(
-            files.select("file_name").distinct(), on="file_name", how="left_anti")
-        kept = kept.unionByName(materialize(others))
-    overwrite_days(kept, days, path, schema)
+        spark = rows.sparkSession
+        stored = spark.read.schema(schema).parquet(path).select(*columns).where(
+            in_days(touched) & F.col("file_name").isNotNull())
+        names = files.select("file_name").distinct()
+        earlier = stored.join(names, "file_name", "left_semi").select(*partitions).distinct().collect()
+        touched = list(dict.fromkeys([*touched, *earlier]))
+        places = spark.createDataFrame(touched, T.StructType([schema[c] for c in partitions])).alias("place")
+        same_place = reduce(Column.__and__, (F.col(f"stored.{c}").eqNullSafe(F.col(f"place.{c}")) for c in partitions))
+        kept = stored.alias("stored").join(F.broadcast(places), same_place, "left_semi").join(
+            names, "file_name", "left_anti").select(*columns)
+    overwrite_days(rows, touched, path, schema, partitions, kept)
 
 
 def ingest_lines(lines: DataFrame, table_path: str, quarantine_path: str, files: DataFrame | None = None,
@@ -109,18 +121,19 @@ def ingest_lines(lines: DataFrame, table_path: str, quarantine_path: str, files:
     """Store well-formed, stamped lines (titles raw) and quarantine the rest.
 
     ``lines`` has ``file_name, file_modified, line_no, value``; each
-    ``(file_name, line_no)`` is stored once.  The classified lines are stored
-    once and split, so accepted and quarantined lines never overlap and
-    together are every distinct line.  ``files`` names (``file_name``) the files
-    that the load brings, if some of them may have no lines left; ``load`` is
-    kept with the lines.
+    ``(file_name, line_no)`` is stored once.  A line is accepted or has a reason
+    against it, so accepted and quarantined lines never overlap and together are
+    every distinct line.  ``files`` names (``file_name``) the files that the load
+    brings, if some of them may have no lines left.  ``load`` is kept with the
+    lines, and each load's lines stand apart within their day: the next load
+    leaves them as they are unless it brings one of their files again.
     """
-    unique = distinct_lines(lines.select("file_name", "file_modified", "line_no", "value"))
-    classified = materialize(classify_lines(unique).withColumn("load", F.lit(load).cast("int")))
-    brought = (classified if files is None else files).select("file_name").distinct()
-    files = materialize(with_periods(brought).select("file_name", *DAY_PARTITIONS))
+    classified = classify_lines(distinct_lines(lines.select("file_name", "file_modified", "line_no", "value"))).withColumn(
+        "load", F.lit(load).cast("int"))
+    brought = (lines if files is None else files).select("file_name").distinct()
+    files = materialize(with_periods(brought).select("file_name", *DAY_PARTITIONS, F.lit(load).cast("int").alias("load")))
     accepted = F.col("reason").isNull()
-    replace_files(classified.where(accepted), files, table_path, LINES_TABLE_SCHEMA)
+    replace_files(classified.where(accepted), files, table_path, LINES_TABLE_SCHEMA, [*DAY_PARTITIONS, "load"])
     # Rejected lines stand by the day their file stamps; unstamped files share the null partition.
     replace_files(classified.where(~accepted), files, quarantine_path, QUARANTINE_SCHEMA)
 
